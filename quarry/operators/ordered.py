@@ -34,18 +34,18 @@ def prefix_sums(df: DataFrame, key: str, values: Sequence[str],
     every input column and adds ``<value><suffix>`` columns.
     """
     edges = _bucket_edges(df, key, buckets)
-    bucketizer = Bucketizer(splits=edges, inputCol="__k", outputCol="__b", handleInvalid="keep")
-    b = bucketizer.transform(df.withColumn("__k", F.col(key).cast("double"))).drop("__k")
-    totals = b.groupBy("__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    bucketizer = Bucketizer(splits=edges, inputCol="__keyd", outputCol="__bucket", handleInvalid="keep")
+    b = bucketizer.transform(df.withColumn("__keyd", F.col(key).cast("double"))).drop("__keyd")
+    totals = b.groupBy("__bucket").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
     # One row per bucket: ordering this small table is cheap.
-    w_all = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__b", *[F.coalesce(F.sum(f"__t_{v}").over(w_all), F.lit(0)).alias(f"__o_{v}")
+    w_all = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__bucket", *[F.coalesce(F.sum(f"__t_{v}").over(w_all), F.lit(0)).alias(f"__o_{v}")
                                       for v in values])
-    w = Window.partitionBy("__b").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    out = b.join(F.broadcast(offsets), "__b")
+    w = Window.partitionBy("__bucket").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    out = b.join(F.broadcast(offsets), "__bucket")
     for v in values:
         out = out.withColumn(f"{v}{suffix}", F.col(f"__o_{v}") + F.sum(v).over(w))
-    return out.drop("__b", *[f"__o_{v}" for v in values])
+    return out.drop("__bucket", *[f"__o_{v}" for v in values])
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
@@ -114,17 +114,22 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int,
                 .select(bin_col, "lo", "hi", F.coalesce(F.col(count_col), F.lit(0)).cast("bigint").alias(count_col)))
 
 
-def ks_distance(df: DataFrame, value: str, group: str, first, second) -> DataFrame:
+def ks_distance(df: DataFrame, value: str, group: str, first, second, weight: str | None = None) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic between two groups of ``df``.
 
     Returns one row ``(n1, n2, d)``; d is the largest gap between the two
-    empirical CDFs, evaluated at every distinct value.
+    empirical CDFs, evaluated at every distinct value.  ``weight`` names an
+    optional count column, so pre-aggregated ``(value, group, n)`` rows work.
     """
-    g = df.select(F.col(value).alias("__v"), F.col(group).alias("__g")).filter(F.col("__v").isNotNull())
-    counts = g.groupBy("__v").agg(F.count_if(F.col("__g") == F.lit(first)).alias("__a"),
-                                  F.count_if(F.col("__g") == F.lit(second)).alias("__b"))
-    n = g.agg(F.count_if(F.col("__g") == F.lit(first)).alias("n1"),
-              F.count_if(F.col("__g") == F.lit(second)).alias("n2"))
+    w = F.col(weight) if weight else F.lit(1)
+    g = df.select(F.col(value).alias("__v"), F.col(group).alias("__g"), w.alias("__w")).filter(
+        F.col("__v").isNotNull())
+    in_a = F.col("__g") == F.lit(first)
+    in_b = F.col("__g") == F.lit(second)
+    counts = g.groupBy("__v").agg(F.coalesce(F.sum(F.when(in_a, F.col("__w"))), F.lit(0)).alias("__a"),
+                                  F.coalesce(F.sum(F.when(in_b, F.col("__w"))), F.lit(0)).alias("__b"))
+    n = g.agg(F.coalesce(F.sum(F.when(in_a, F.col("__w"))), F.lit(0)).cast("bigint").alias("n1"),
+              F.coalesce(F.sum(F.when(in_b, F.col("__w"))), F.lit(0)).cast("bigint").alias("n2"))
     n1 = n.select("n1").scalar()
     n2 = n.select("n2").scalar()
     cum = prefix_sums(counts, "__v", ["__a", "__b"])

@@ -80,20 +80,29 @@ def strip_wiki_markup(col: Column, template_depth: int = 6) -> Column:
     """
     c = col
     for _ in range(template_depth):
-        c = F.regexp_replace(c, r"\{\{[^{}]*\}\}", "")
-    c = F.regexp_replace(c, r"(?is)<ref\b[^>]*/>", " ")
-    c = F.regexp_replace(c, r"(?is)<ref\b[^>]*>.*?</ref\s*>", " ")
-    c = F.regexp_replace(c, r"(?s)<[^>]*>", " ")
-    c = F.regexp_replace(c, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1")
-    c = F.regexp_replace(c, r"\[\[([^\[\]]*)\]\]", "$1")
-    c = F.regexp_replace(c, r"\[(?:https?|ftp)://[^\s\]]*\s+([^\]]*)\]", "$1")
-    c = F.regexp_replace(c, r"\[(?:https?|ftp)://[^\s\]]*\]", " ")
-    c = F.regexp_replace(c, r"(?:https?|ftp)://[^\s\]<>]*", " ")
-    c = F.regexp_replace(c, r"={2,}", " ")
-    c = F.regexp_replace(c, r"'{2,}", "")
+        c = F.regexp_replace(c, TEMPLATE, "")
+    for pattern, repl in WIKI_MARKUP_RULES:
+        c = F.regexp_replace(c, pattern, repl)
     return c
 
 
+TEMPLATE = r"\{\{[^{}]*\}\}"  # one innermost {{template}}
+
+# Markup removed after templates, in order: (pattern, replacement).
+WIKI_MARKUP_RULES = [
+    (r"(?is)<ref\b[^>]*/>", " "),                           # self-closing references
+    (r"(?is)<ref\b[^>]*>.*?</ref\s*>", " "),                # references with contents
+    (r"(?s)<[^>]*>", " "),                                   # other tags
+    (r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1"),               # [[Target|label]] -> label
+    (r"\[\[([^\[\]]*)\]\]", "$1"),                           # [[Target]] -> Target
+    (r"\[(?:https?|ftp)://[^\s\]]*\s+([^\]]*)\]", "$1"),     # [url label] -> label
+    (r"\[(?:https?|ftp)://[^\s\]]*\]", " "),                 # [url]
+    (r"(?:https?|ftp)://[^\s\]<>]*", " "),                   # bare URLs
+    (r"={2,}", " "),                                         # heading '=' runs
+    (r"'{2,}", ""),                                          # bold and italic quotes
+]
+
+
 def wiki_link_targets(col: Column) -> Column:
     """Distinct internal link targets: the part of ``[[...]]`` before '|' or '#', trimmed."""
     raw = F.regexp_extract_all(col, F.lit(r"\[\[([^\[\]|#]*)[^\[\]]*\]\]"), 1)

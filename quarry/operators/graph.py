@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
 
-CHECKPOINT_EVERY = 5
+CHECKPOINT_EVERY = 3
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = "weight") -> DataFrame:
@@ -117,24 +117,28 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
 
 
 def hop_distances(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame:
-    """Fewest edges from ``source`` to each reachable vertex (breadth-first, by frontier joins)."""
+    """Fewest edges from ``source`` to each reachable vertex (breadth-first, by frontier joins).
+
+    The state is one table ``(id, hops)``; each round joins the newest frontier
+    to the adjacency, keeps the smallest hop count per vertex with a grouped
+    minimum, and stops when no vertex was added.
+    """
     adj = undirected(edges, weight=None).select("src", "dst").distinct().persist()
     spark = edges.sparkSession
     dtype = edges.schema["src"].dataType.simpleString()
-    seen = spark.createDataFrame([(source, 0)], f"id {dtype}, hops int")
-    frontier = seen
-    seen = _cut(seen.persist(), 0)
+    dist = _cut(spark.createDataFrame([(source, 0)], f"id {dtype}, hops int").persist(), 0)
     for i in range(1, max_hops + 1):
-        nxt = (frontier.withColumnRenamed("id", "src").join(adj, "src").select(F.col("dst").alias("id"))
-               .distinct().join(seen, "id", "left_anti").select("id", F.lit(i).alias("hops")))
-        nxt = nxt.persist()
-        if nxt.limit(1).count() == 0:
-            nxt.unpersist()
+        frontier = dist.filter(F.col("hops") == i - 1).select(F.col("id").alias("src"))
+        reached = frontier.join(adj, "src").select(F.col("dst").alias("id"), F.lit(i).alias("hops"))
+        new = dist.unionByName(reached).groupBy("id").agg(F.min("hops").alias("hops"))
+        new = _cut(new.persist(), i)
+        added = new.filter(F.col("hops") == i).limit(1).count()
+        dist.unpersist()
+        dist = new
+        if added == 0:
             break
-        seen = _cut(seen.unionByName(nxt).persist(), i)
-        frontier = nxt
     adj.unpersist()
-    return seen
+    return dist
 
 
 def common_neighbors(edges: DataFrame, block: int = 512, a_col: str = "name_a", b_col: str = "name_b",

@@ -40,6 +40,7 @@ def spark():
     session = (SparkSession.builder.master("local[8]").appName("quarry-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))

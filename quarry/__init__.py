@@ -18,3 +18,11 @@ Every report function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so jobs run even
+# where executors have not installed the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

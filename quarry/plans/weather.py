@@ -323,3 +323,76 @@ def temperature_arima(spark: SparkSession, data_dir: str, p: int = 2, q: int = 1
     fit = ts_ops.grouped_least_squares(feats, ["station_id"], names, "dy",
                                        names=["constant", *names[1:]], min_rows=len(names) + 2)
     return fit
+
+
+REPORT_FEATURES = ["temp", "dew_temp", "pressure", "wind_speed"]
+
+
+def hourly_reports(obs: DataFrame, features=REPORT_FEATURES) -> DataFrame:
+    """One row per station and hour with the mean of each measure's valid readings (sentinels dropped)."""
+    def valid(c):
+        ok = F.col(c) != MISSING
+        if c == "temp":
+            ok = ok & (F.col(c) > INVALID_AT_OR_BELOW)
+        return F.when(ok, F.col(c))
+    return obs.groupBy(*HOUR_KEYS).agg(*[F.avg(valid(c)).alias(c) for c in features]).select(
+        "station_id", _ts().alias("ts"), *features)
+
+
+def weather_isolation_forest(spark: SparkSession, data_dir: str, trees: int = 100, max_samples: int = 256) -> DataFrame:
+    """Isolation-forest outlier score of each station-hour's temperature, dew point, pressure and wind.
+
+    Hours missing any of the measures are left out.  Scores near 1 mark
+    unusual hours; about 0.5 or below are ordinary.
+    """
+    from quarry.operators.ml import isolation_forest
+    rep = hourly_reports(read_table(spark, data_dir, "weather_obs")).dropna()
+    return isolation_forest(rep, ["station_id", "ts"], REPORT_FEATURES, trees=trees, max_samples=max_samples)
+
+
+FORECAST_SPLIT = "2013-01-01"
+HORIZON_HOURS = 24
+
+
+def forecast_features(h: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
+    """Features known ``horizon`` hours before each hour: lags, a trailing daily mean and seasonal terms.
+
+    Lags are exact time offsets found by equi-joins on the shifted hour, so
+    absent hours give null features rather than shifted ones.
+    """
+    base = h.select("station_id", "ts", "temp_c")
+
+    def lag(hours, name):
+        return base.select("station_id", (F.col("ts") + F.expr(f"INTERVAL {hours} HOURS")).alias("ts"),
+                           F.col("temp_c").alias(name))
+
+    w = Window.partitionBy("station_id").orderBy(F.unix_seconds(F.col("ts").cast("timestamp"))).rangeBetween(
+        -(horizon + 23) * 3600, -horizon * 3600)
+    roll = base.select("station_id", "ts", F.avg("temp_c").over(w).alias("roll_day"))
+    feats = base
+    for hours, name in [(horizon, "lag_h"), (horizon + 1, "lag_h1"), (horizon + 24, "lag_2d"), (168, "lag_week")]:
+        feats = feats.join(lag(hours, name), ["station_id", "ts"], "left")
+    feats = feats.join(roll, ["station_id", "ts"], "left")
+    t = _hours_since_epoch()
+    sy, cy, sd, cd = ts_ops.fourier_terms(t, [YEAR_HOURS, DAY_HOURS])
+    return feats.select("*", F.lit(1.0).alias("one"), sy.alias("sin_year"), cy.alias("cos_year"),
+                        sd.alias("sin_day"), cd.alias("cos_day"))
+
+
+FORECAST_TERMS = ["one", "lag_h", "lag_h1", "lag_2d", "lag_week", "roll_day", "sin_year", "cos_year", "sin_day", "cos_day"]
+
+
+def temperature_lag_forecast(spark: SparkSession, data_dir: str, split: str = FORECAST_SPLIT) -> DataFrame:
+    """24-hour-ahead temperature forecast per station from lags, a trailing mean and seasonal terms.
+
+    One least-squares model per station is fitted on hours before ``split``
+    and applied to the present hours from ``split`` on.
+    """
+    feats = forecast_features(hourly(spark, data_dir)).persist()
+    cut = F.lit(split).cast("timestamp_ntz")
+    coefs = ts_ops.grouped_least_squares(feats.filter(F.col("ts") < cut), ["station_id"], FORECAST_TERMS,
+                                         "temp_c", names=[f"b_{c}" for c in FORECAST_TERMS], ridge=1e-6,
+                                         min_rows=len(FORECAST_TERMS) + 1)
+    test = feats.filter(F.col("ts") >= cut).dropna(subset=FORECAST_TERMS)
+    pred = sum(F.col(f"b_{c}") * F.col(c) for c in FORECAST_TERMS)
+    return test.join(coefs, "station_id").select("station_id", "ts", pred.alias("predicted"))

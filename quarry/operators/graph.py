@@ -40,11 +40,17 @@ def weighted_degree(edges: DataFrame, src: str = "src", dst: str = "dst", weight
     return deg
 
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    if i % CHECKPOINT_EVERY == 0:
+def _cut(df: DataFrame, i: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
+    """Checkpoint every ``every`` rounds: a round's plan refers to the previous
+    state more than once, so without a cut the plan itself grows geometrically."""
+    if i % every == 0:
         checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+        # Persist first so writing the checkpoint does not compute the round twice.
+        cached = df.persist()
+        cut = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return cut
+    return df.persist()
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8,
@@ -55,41 +61,46 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     vertex passes rank along its out-edges in proportion to weight (or evenly).
     Ranks start equal and sum to 1.  Iteration stops when the L2 change falls
     below ``tol`` or after ``max_iter`` rounds.  Returns ``(id, rank)``.
+
+    Each round is one join of the fixed transition table with the current
+    ranks and one grouped sum: the previous rank and the out-edge flag travel
+    in the same aggregate, so the convergence test and the next round's
+    dangling mass come from a single small action.
     """
     spark = vertices.sparkSession
-    v = vertices.select(F.col(id_col).alias("id")).distinct().persist()
-    n = v.count()
-    if n == 0:
-        return spark.createDataFrame([], f"{id_col} {vertices.schema[id_col].dataType.simpleString()}, rank double")
+    v = vertices.select(F.col(id_col).alias("id")).distinct()
     w = F.col("weight").cast("double") if weighted else F.lit(1.0)
     e = edges.select("src", "dst", w.alias("w"))
     out_w = e.groupBy("src").agg(F.sum("w").alias("__out"))
     # Transition weights are fixed across rounds: compute and keep them once.
     trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__out")).alias("p")).persist()
-    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("__has_out"))
-    ranks = v.select("id", F.lit(1.0 / n).alias("rank"))
-    ranks = _cut(ranks.persist(), 0)
-    is_dangling = F.col("__has_out").isNull()
-    dangling = (ranks.join(has_out, "id", "left").agg(F.sum(F.when(is_dangling, F.col("rank")))).first()[0]) or 0.0
+    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    state = v.join(has_out, "id", "left").select("id", F.coalesce("has_out", F.lit(False)).alias("has_out")).persist()
+    n = state.count()
+    if n == 0:
+        return spark.createDataFrame([], f"{id_col} {vertices.schema[id_col].dataType.simpleString()}, rank double")
+    ranks = _cut(state.withColumn("rank", F.lit(1.0 / n)).persist(), 0)
+    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        contrib = (trans.join(ranks.withColumnRenamed("id", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("__in")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (v.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-                .select("id", (F.lit(base) + damping * F.coalesce("__in", F.lit(0.0))).alias("rank")))
-        new = _cut(new.persist(), i)
-        # One action per round: the L2 change and the next round's dangling mass.
-        stats = (new.join(ranks.withColumnRenamed("rank", "__old"), "id").join(has_out, "id", "left")
-                 .agg(F.sqrt(F.sum((F.col("rank") - F.col("__old")) ** 2)),
-                      F.sum(F.when(is_dangling, F.col("rank")))).first())
+        contrib = (trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                   .select(F.col("dst").alias("id"), (F.col("p") * F.col("rank")).alias("c"),
+                           F.lit(0.0).alias("old"), F.lit(None).cast("boolean").alias("has_out")))
+        own = ranks.select("id", F.lit(0.0).alias("c"), F.col("rank").alias("old"), "has_out")
+        new = (own.unionByName(contrib).groupBy("id")
+               .agg(F.sum("c").alias("c"), F.sum("old").alias("old"), F.max("has_out").alias("has_out"))
+               .select("id", (F.lit(base) + damping * F.col("c")).alias("rank"), "old", "has_out"))
+        new = _cut(new, i, every=1)
+        stats = new.agg(F.sqrt(F.sum((F.col("rank") - F.col("old")) ** 2)),
+                        F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()
         ranks.unpersist()
-        ranks = new
+        ranks = new.select("id", "rank", "has_out")
         change, dangling = stats[0], stats[1] or 0.0
         if change is not None and change < tol:
             break
     trans.unpersist()
-    v.unpersist()
-    return ranks.withColumnRenamed("id", id_col)
+    state.unpersist()
+    return ranks.select(F.col("id").alias(id_col), "rank")
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",

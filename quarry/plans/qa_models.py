@@ -46,12 +46,14 @@ def tag_vector_clusters(spark: SparkSession, data_dir: str, ks=range(2, 11)) ->
     """K-means of the learned tag vectors for a range of k, with the within-cluster squared error."""
     vectors = fit_tag_vectors(spark, data_dir).getVectors().select("word", F.col("vector").alias("features")).persist()
     n = vectors.count()
-    rows = []
-    for k in ks:
-        if k > n:
-            break
+
+    def fit(k):
         model = KMeans(k=k, seed=SEED, featuresCol="features").fit(vectors)
-        rows.append((int(k), float(model.summary.trainingCost), int(n)))
+        return int(k), float(model.summary.trainingCost), int(n)
+
+    # The fits for different k are independent jobs: run them concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(fit, [k for k in ks if k <= n]))
     vectors.unpersist()
     return spark.createDataFrame(rows, "k int, sse double, tags int")
 

@@ -29,13 +29,20 @@ def is_data_line(line: Column) -> Column:
     return F.ltrim(line).startswith("<row")
 
 
-def attribute(line: Column, name: str) -> Column:
-    """Raw text of attribute ``name`` (null when absent)."""
-    pat = rf"""\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)')"""
-    dq = F.regexp_extract(line, pat, 1)
-    sq = F.regexp_extract(line, pat, 2)
-    present = line.rlike(pat)
-    return F.when(present, F.when(F.instr(F.regexp_extract(line, pat, 0), '"') > 0, dq).otherwise(sq))
+ATTRIBUTE = r"""\s([A-Za-z_:][-A-Za-z0-9_:.]*)\s*=\s*(?:"([^"]*)"|'([^']*)')"""
+
+
+def attributes(line: Column) -> Column:
+    """Map of attribute name to raw value, one regular-expression pass per capture group.
+
+    A line naming an attribute twice is not well-formed XML: it gets a null
+    map, and ``parse_vote_lines`` rejects it.
+    """
+    names = F.regexp_extract_all(line, F.lit(ATTRIBUTE), 1)
+    dq = F.regexp_extract_all(line, F.lit(ATTRIBUTE), 2)
+    sq = F.regexp_extract_all(line, F.lit(ATTRIBUTE), 3)
+    values = F.zip_with(dq, sq, lambda a, b: F.when(a != "", a).otherwise(b))
+    return F.when(F.size(names) == F.size(F.array_distinct(names)), F.map_from_arrays(names, values))
 
 
 def _typed_int(raw: Column, typ: str) -> Column:
@@ -51,22 +58,24 @@ def parse_vote_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     optional UserId and BountyAmount are integers when present.
     """
     line = F.col(line_col)
-    out = lines.withColumn("is_data", is_data_line(line))
+    out = (lines.withColumn("is_data", is_data_line(line))
+                .withColumn("__attrs", F.when(F.col("is_data"), attributes(line))))
+    attrs = F.col("__attrs")
     cols = {}
-    ok = line.rlike(ROW_ELEMENT)
+    ok = line.rlike(ROW_ELEMENT) & attrs.isNotNull()
     for attr, name, typ, required in VOTE_FIELDS:
-        raw = attribute(line, attr)
+        raw = F.element_at(attrs, F.lit(attr))
         val = _typed_int(raw, typ)
         cols[name] = val
         ok = ok & (val.isNotNull() if required else (raw.isNull() | val.isNotNull()))
-    date_raw = attribute(line, "CreationDate")
+    date_raw = F.element_at(attrs, F.lit("CreationDate"))
     created = F.when(date_raw.rlike(ISO_TIMESTAMP),
                      F.try_to_timestamp(F.regexp_replace(date_raw, "T", " ")).cast("timestamp_ntz"))
     ok = ok & created.isNotNull()
     out = out.withColumn("is_valid", F.col("is_data") & F.coalesce(ok, F.lit(False)))
     for name, val in cols.items():
         out = out.withColumn(name, F.when(F.col("is_valid"), val))
-    return out.withColumn("creation_date", F.when(F.col("is_valid"), created))
+    return out.withColumn("creation_date", F.when(F.col("is_valid"), created)).drop("__attrs")
 
 
 VOTE_COLUMNS = ["vote_id", "post_id", "vote_type_id", "user_id", "bounty_amount", "creation_date"]

@@ -41,11 +41,12 @@ def test_vote_line_grammar(spark):
         '  <row Id="5" PostId="7" VoteTypeId=2" CreationDate="2014-05-13T00:00:00.000" />',  # unquoted
         '  <row Id="6" PostId="x" VoteTypeId="2" CreationDate="2014-05-13T00:00:00.000" />',  # bad integer
         '  <row Id="7" PostId="7" VoteTypeId="8" BountyAmount="50" CreationDate="2014-05-13T00:00:00.000" />',
+        '  <row Id="8" PostId="7" PostId="9" VoteTypeId="2" CreationDate="2014-05-13T00:00:00.000" />',  # repeated name
         '<?xml version="1.0" encoding="utf-8"?>', '<votes>', '</votes>',
     ]
     df = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(lines)], "file_name string, line_no long, line string")
     counts = xml_rows.line_counts(df).first()
-    assert (counts.data_lines, counts.rejected, counts.valid, counts.non_data) == (7, 4, 3, 4)
+    assert (counts.data_lines, counts.rejected, counts.valid, counts.non_data) == (8, 5, 3, 4)
     v = {r.vote_id: r for r in xml_rows.valid_votes(df).collect()}
     assert set(v) == {1, 2, 7}
     assert v[2].user_id == 9 and v[7].bounty_amount == 50 and v[1].user_id is None

@@ -317,3 +317,29 @@ SELECT borough, count(*) AS n, avg(score) AS mean,
        (avg(score) - any_value(mu.mu)) / (stddev_samp(score) / sqrt(count(*))) AS t
 FROM per, mu GROUP BY borough
 """
+
+
+GRADES = ("A", "B", "C")
+
+
+def grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a restaurant's letter grade moves from one grade to another between consecutive graded inspections."""
+    from pyspark.sql import Window
+    ins = read_table(spark, data_dir, "inspections").select("camis", "inspection_date", "current_grade")
+    graded = (ins.filter(F.col("current_grade").isin(*GRADES))
+                 .groupBy("camis", "inspection_date").agg(F.max("current_grade").alias("grade")))
+    # One row per graded visit: a restaurant's group is small however hot the key.
+    w = Window.partitionBy("camis").orderBy("inspection_date")
+    pairs = graded.select("camis", F.lag("grade").over(w).alias("from_grade"), F.col("grade").alias("to_grade"))
+    return (pairs.filter(F.col("from_grade").isNotNull())
+                 .groupBy("from_grade", "to_grade")
+                 .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("camis").alias("restaurants")))
+
+
+GRADE_TRANSITIONS_SQL = """
+WITH g AS (SELECT camis, inspection_date, max(current_grade) AS grade FROM inspections
+           WHERE current_grade IN ('A', 'B', 'C') GROUP BY 1, 2),
+p AS (SELECT camis, lag(grade) OVER (PARTITION BY camis ORDER BY inspection_date) AS from_grade, grade AS to_grade FROM g)
+SELECT from_grade, to_grade, count(*) AS transitions, count(DISTINCT camis) AS restaurants
+FROM p WHERE from_grade IS NOT NULL GROUP BY 1, 2
+"""

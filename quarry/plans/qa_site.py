@@ -458,3 +458,23 @@ def post_sentences(spark: SparkSession, data_dir: str, min_words: int = 3) -> Da
     text = html_to_text(F.col("body"))
     kept = p.select(F.col("id").alias("post_id"), F.posexplode(sentences(text, min_words)).alias("pos", "sentence"))
     return kept.select("post_id", (F.col("pos") + 1).alias("position"), "sentence")
+
+
+def answer_delay_by_tag(spark: SparkSession, data_dir: str, min_pairs: int = 20, accuracy: int = 10_000) -> DataFrame:
+    """Per tag: accepted-answer pairs, median hours to the accepted answer, and the share answered within 3 hours.
+
+    The median comes from Spark's mergeable quantile sketch (rank error at most
+    1 / ``accuracy`` of the tag's pairs), so a very common tag is summarised
+    map-side instead of being gathered into one task.
+    """
+    p = posts(spark, data_dir, "post_type_id", "accepted_answer_id", "creation_date", "tags")
+    q = p.filter((F.col("post_type_id") == QUESTION) & F.col("accepted_answer_id").isNotNull()).select(
+        F.col("accepted_answer_id").alias("aid"), F.col("creation_date").alias("asked"),
+        F.array_distinct(tag_list("tags")).alias("tags"))
+    a = p.select(F.col("id").alias("aid"), F.col("creation_date").alias("answered"))
+    hours = F.timestamp_diff("MICROSECOND", F.col("asked"), F.col("answered")) / 3.6e9
+    pairs = q.join(a, "aid").select(F.explode("tags").alias("tag"), hours.alias("hours"))
+    out = pairs.groupBy("tag").agg(F.count(F.lit(1)).alias("pairs"),
+                                   F.percentile_approx("hours", 0.5, accuracy).alias("median_hours"),
+                                   F.avg(((F.col("hours") >= 0) & (F.col("hours") < 3)).cast("double")).alias("quick_share"))
+    return out.filter(F.col("pairs") >= min_pairs)

@@ -396,3 +396,21 @@ def temperature_lag_forecast(spark: SparkSession, data_dir: str, split: str = FO
     test = feats.filter(F.col("ts") >= cut).dropna(subset=FORECAST_TERMS)
     pred = sum(F.col(f"b_{c}") * F.col(c) for c in FORECAST_TERMS)
     return test.join(coefs, "station_id").select("station_id", "ts", pred.alias("predicted"))
+
+
+def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of absent hours inside each station's record: where each gap starts and how many hours it lasts."""
+    h = hourly(spark, data_dir).select("station_id", "ts")
+    w = Window.partitionBy("station_id").orderBy("ts")
+    nxt = h.withColumn("__next", F.lead("ts").over(w))
+    hours = (F.unix_seconds(F.col("__next").cast("timestamp")) - F.unix_seconds(F.col("ts").cast("timestamp"))) / 3600
+    gaps = nxt.filter(F.col("__next").isNotNull() & (hours > 1))
+    return gaps.select("station_id", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+                       (hours - 1).cast("bigint").alias("gap_hours"))
+
+
+STATION_GAP_REPORT_SQL = "WITH " + _HOURLY_CTE + """,
+n AS (SELECT station_id, ts, lead(ts) OVER (PARTITION BY station_id ORDER BY ts) AS nx FROM h)
+SELECT station_id, ts + INTERVAL 1 HOUR AS gap_start, CAST((epoch(nx) - epoch(ts)) / 3600 - 1 AS BIGINT) AS gap_hours
+FROM n WHERE nx IS NOT NULL AND epoch(nx) - epoch(ts) > 3600
+"""

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 DEFAULT_BUCKETS = 64
 
 
@@ -31,8 +33,12 @@ def prefix_sums(df: DataFrame, key: str, values: Sequence[str],
     """Inclusive running sums of ``values`` in ascending ``key`` order.
 
     ``df`` must hold one row per distinct numeric ``key``.  The result keeps
-    every input column and adds ``<value><suffix>`` columns.
+    every input column and adds ``<value><suffix>`` columns.  ``df`` is read
+    several times (bucket edges, totals, sums), so it is first written to the
+    checkpoint folder: a table of distinct values, far smaller than its input.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     edges = _bucket_edges(df, key, buckets)
     bucketizer = Bucketizer(splits=edges, inputCol="__keyd", outputCol="__bucket", handleInvalid="keep")
     b = bucketizer.transform(df.withColumn("__keyd", F.col(key).cast("double"))).drop("__keyd")
@@ -56,8 +62,8 @@ def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float],
     """
     vals = df.select(F.col(col).alias("__v")).filter(F.col("__v").isNotNull())
     counts = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("__n"))
-    total = F.lit(vals.select(F.count(F.lit(1))).scalar())
     cum = prefix_sums(counts, "__v", ["__n"])
+    total = cum.select(F.sum("__n")).scalar()
     probs_df = df.sparkSession.createDataFrame([(float(p),) for p in probs], f"{p_col} double")
     # For each p the answer is the minimum value whose cumulative count reaches
     # ceil(p * n); a broadcast of the listed probabilities keeps this a filter.
@@ -128,11 +134,12 @@ def ks_distance(df: DataFrame, value: str, group: str, first, second, weight: st
     in_b = F.col("__g") == F.lit(second)
     counts = g.groupBy("__v").agg(F.coalesce(F.sum(F.when(in_a, F.col("__w"))), F.lit(0)).alias("__a"),
                                   F.coalesce(F.sum(F.when(in_b, F.col("__w"))), F.lit(0)).alias("__b"))
-    n = g.agg(F.coalesce(F.sum(F.when(in_a, F.col("__w"))), F.lit(0)).cast("bigint").alias("n1"),
-              F.coalesce(F.sum(F.when(in_b, F.col("__w"))), F.lit(0)).cast("bigint").alias("n2"))
+    cum = prefix_sums(counts, "__v", ["__a", "__b"])
+    # Group sizes come from the (small) per-value counts, not another scan of the input.
+    n = cum.agg(F.coalesce(F.sum("__a"), F.lit(0)).cast("bigint").alias("n1"),
+                F.coalesce(F.sum("__b"), F.lit(0)).cast("bigint").alias("n2"))
     n1 = n.select("n1").scalar()
     n2 = n.select("n2").scalar()
-    cum = prefix_sums(counts, "__v", ["__a", "__b"])
     gap = F.abs(F.col("__a_cum") / n1 - F.col("__b_cum") / n2)
     d = cum.agg(F.coalesce(F.max(gap), F.lit(0.0)).alias("d"))
     return n.select("n1", "n2", d.select("d").scalar().alias("d"))

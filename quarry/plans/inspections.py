@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.distributions import t_p_value
 from quarry.operators.relational import latest_per_key, lift_pairs, merge_duplicates, pivot_counts
-from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 NOT_BOROUGHS = ("MISSING", "")

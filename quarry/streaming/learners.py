@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import LETTERS_APOSTROPHE, tag_list, tokens
+from quarry.session import checkpoint_root
 from quarry.streaming.runner import StreamRun, table_stream
 
 SEED = 42
@@ -170,6 +171,7 @@ def stream_review_partial_fit(spark: SparkSession, data_dir: str, slice_by: str
     Returns one row per slice: batch, period, reviews, correct, accuracy.
     """
     run = run or StreamRun.fresh(spark, "review-nb")
+    checkpoint_root(spark)
     learner = StreamingNaiveBayes(f"{run.output}/model", classes=[1, 2, 3, 4, 5])
     state = {"counts": None, "priors": {}}
 
@@ -177,7 +179,7 @@ def stream_review_partial_fit(spark: SparkSession, data_dir: str, slice_by: str
         _, counts = _last_batch(spark, f"{run.output}/model")
         _, pri = _last_batch(spark, f"{run.output}/priors")
         if counts is not None and pri is not None:
-            state["counts"] = counts.persist()
+            state["counts"] = counts
             state["priors"] = {r.cls: {"docs": r.docs, "words": r.words} for r in pri.collect()}
 
     load_state()
@@ -193,11 +195,9 @@ def stream_review_partial_fit(spark: SparkSession, data_dir: str, slice_by: str
             m = pred.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("predicted") == F.col("label")).alias("ok")).first()
             metrics.append((int(batch_id), int(period), int(m.n), int(m.ok)))
             counts, priors = learner.learn(part, state["counts"], state["priors"])
-            counts = counts.persist()
-            counts.count()
-            if state["counts"] is not None:
-                state["counts"].unpersist()
-            state["counts"], state["priors"] = counts, priors
+            # A reliable checkpoint keeps the model's lineage one slice deep, so a
+            # lost executor never replays earlier slices.
+            state["counts"], state["priors"] = counts.checkpoint(eager=True), priors
         data.unpersist()
         if state["counts"] is not None:
             state["counts"].write.mode("overwrite").parquet(
@@ -212,8 +212,6 @@ def stream_review_partial_fit(spark: SparkSession, data_dir: str, slice_by: str
     q = (revs.writeStream.foreachBatch(on_batch).option("checkpointLocation", run.checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if state["counts"] is not None:
-        state["counts"].unpersist()
     out = spark.read.parquet(f"{run.output}/metrics")
     return out.select("batch", "period", "reviews", "correct",
                       (F.col("correct") / F.col("reviews")).alias("accuracy")).drop("batch_id")

@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from quarry.plans import captions as q
@@ -44,11 +43,6 @@ def py_names(caption):
     return out
 
 
-@pytest.fixture(scope="module")
-def caption_rows(spark, request):
-    return {}
-
-
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_names_match_reference(spark, request, which):
     data_dir = request.getfixturevalue(which)

@@ -1,10 +1,8 @@
 import numpy as np
 import pandas as pd
-import pytest
 
 from quarry.plans import qa_models, weather, wiki
 from quarry.streaming import learners
-from quarry.streaming.runner import StreamRun
 from tests.oracle import duck
 
 

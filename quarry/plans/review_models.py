@@ -77,7 +77,7 @@ def attribute_predictions(b: DataFrame) -> DataFrame:
     empty = F.udf(lambda: SparseVector(size, [], []), VectorUDT())
     data = (b.select("business_id", "stars").join(vectors, "business_id", "left")
              .withColumn("features", F.coalesce("features", empty())))
-    model = ml.fit_ridge_cv(data, "features", "stars")
+    model = ml.fit_ridge(data, "features", "stars", reg=0.1)
     return model.transform(data).select("business_id", "predicted")
 
 
@@ -152,7 +152,7 @@ def fit_text_model(train: DataFrame, kind: str = "tfidf", reg: float = 0.1) -> P
     else:
         feats = ml.fit_smooth_tfidf(prepared, tokens, "features")
     featurised = feats.transform(prepared).persist()
-    reg_model = ml.fit_ridge(featurised, "features", "stars", reg=reg)
+    reg_model = ml.fit_ridge(featurised, "features", "stars", reg=reg, max_iter=50)
     featurised.unpersist()
     return PipelineModel(stages=[*stages, *feats.stages, reg_model])
 

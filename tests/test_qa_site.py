@@ -32,6 +32,7 @@ def test_matches_sql(spark, request, fn, sql, which):
 
 
 def test_vote_line_grammar(spark):
+    # Made-up dump lines covering each kind of damage.
     lines = [
         '  <row Id="1" PostId="7" VoteTypeId="2" CreationDate="2014-05-13T00:00:00.000" />',
         '  <row Id="2" PostId="7" VoteTypeId="5" UserId="9" CreationDate="2014-05-13T00:00:00.000" />',
@@ -94,6 +95,7 @@ def test_checked_posts_written_by_year(spark, sf, tmp_out):
 def test_sentences_known_case(spark):
     from pyspark.sql import functions as F
     from quarry.functions.text import html_to_text, sentences
+    # A made-up post body.
     body = "<p>One two three. Too short! Is this the [3] end?</p><pre><code>x = 1. y = 2. z = 3.</code></pre>"
     df = spark.createDataFrame([(body,)], "body string")
     got = df.select(sentences(html_to_text(F.col("body")))).first()[0]

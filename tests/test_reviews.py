@@ -57,6 +57,7 @@ def test_attribute_features_against_python(spark, request, which):
 
 
 def test_attribute_features_known_case(spark):
+    # Made-up businesses: nested JSON, unparsable text and a null.
     from quarry.operators.features import flatten_json_features
     df = spark.createDataFrame([("b1", '{"Attire": "casual", "Ambiance": {"classy": false}}'),
                                 ("b2", "not json"), ("b3", None)], "business_id string, attributes string")
@@ -65,6 +66,7 @@ def test_attribute_features_known_case(spark):
 
 
 def test_bayesian_known_case(spark, tmp_out):
+    # Made-up reviews: two copies of r2 count once.
     df = spark.createDataFrame([("r1", "b", 5), ("r2", "b", 5), ("r2", "b", 5)], "review_id string, business_id string, stars int")
     df.write.parquet(tmp_out + "/reviews.parquet")
     row = q.bayesian_rating(spark, tmp_out).first()

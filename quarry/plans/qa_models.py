@@ -116,3 +116,14 @@ def tag_classifier(spark: SparkSession, data_dir: str, n_tags: int = 100, split:
     return (every.join(F.broadcast(intercepts), "tag").join(margins, ["post_id", "tag"], "left")
             .select("tag", "post_id",
                     (1.0 / (1.0 + F.exp(F.col("intercept") + F.coalesce("__m", F.lit(0.0))))).alias("p_absent")))
+
+
+def tag_classifier_auc(spark: SparkSession, data_dir: str, n_tags: int = 100, split: str = SPLIT_DATE) -> DataFrame:
+    """ROC AUC of each tag model on the later (test) questions, with their positive and negative counts."""
+    from quarry.operators.evaluation import roc_auc
+    scored = tag_classifier(spark, data_dir, n_tags=n_tags, split=split)
+    actual = (_question_text(spark, data_dir).select("post_id", "tags"))
+    labelled = scored.join(actual, "post_id").select(
+        "tag", (1.0 - F.col("p_absent")).alias("p_present"),
+        F.array_contains("tags", F.col("tag")).cast("int").alias("present"))
+    return roc_auc(labelled, "present", "p_present", keys=["tag"])

@@ -97,3 +97,10 @@ def test_stream_naive_bayes_learns(spark, data_root):
     assert got.reviews.sum() == n
     later = got.iloc[len(got) // 2:]
     assert later.correct.sum() / later.reviews.sum() > 0.3
+
+
+def test_tag_auc_better_than_chance(spark, data_root):
+    got = qa_models.tag_classifier_auc(spark, data_root + "/sf0.1", n_tags=10).toPandas()
+    scored = got.dropna(subset=["auc"])
+    assert len(scored) > 0 and scored.auc.between(0, 1).all()
+    assert scored.auc.mean() > 0.55

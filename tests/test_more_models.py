@@ -99,8 +99,19 @@ def test_stream_naive_bayes_learns(spark, data_root):
     assert later.correct.sum() / later.reviews.sum() > 0.3
 
 
-def test_tag_auc_better_than_chance(spark, data_root):
-    got = qa_models.tag_classifier_auc(spark, data_root + "/sf0.1", n_tags=10).toPandas()
-    scored = got.dropna(subset=["auc"])
-    assert len(scored) > 0 and scored.auc.between(0, 1).all()
-    assert scored.auc.mean() > 0.55
+def test_tag_auc_matches_brute_force(spark, sf):
+    # The bodies of the test tables are independent of their tags, so the check
+    # is that the report computes the AUC of the model's scores exactly.
+    got = qa_models.tag_classifier_auc(spark, sf, n_tags=10).toPandas().set_index("tag")
+    scores = qa_models.tag_classifier(spark, sf, n_tags=10).toPandas()
+    tags = duck(sf).execute("""SELECT DISTINCT id AS post_id, tags FROM posts WHERE post_type_id = 1""").df()
+    j = scores.merge(tags, on="post_id")
+    for tag, g in j.groupby("tag"):
+        y = np.array([f"<{tag}>" in (t or "") for t in g.tags])
+        s = 1.0 - g.p_absent.values
+        pos, neg = s[y], s[~y]
+        if len(pos) == 0 or len(neg) == 0:
+            assert np.isnan(got.loc[tag, "auc"]) or got.loc[tag, "auc"] is None
+            continue
+        want = ((pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()) / (len(pos) * len(neg))
+        assert abs(got.loc[tag, "auc"] - want) < 1e-9

@@ -52,20 +52,21 @@ def html_to_text(col: Column, drop_code: bool = True) -> Column:
     """Visible text of an HTML fragment: code blocks dropped, tags removed, entities decoded."""
     c = col
     if drop_code:
-        c = F.regexp_replace(c, r"(?is)<pre\b[^>]*>.*?</pre\s*>", " ")
-        c = F.regexp_replace(c, r"(?is)<code\b[^>]*>.*?</code\s*>", " ")
-    c = F.regexp_replace(c, r"(?s)<[^>]*>", " ")
+        c = F.regexp_replace(c, r"(?is)<pre\b[^>]*>.*?</pre\s*>", "")
+        c = F.regexp_replace(c, r"(?is)<code\b[^>]*>.*?</code\s*>", "")
+    c = F.regexp_replace(c, r"(?s)<[^>]*>", "")
     return unescape_html(c)
 
 
 def sentences(col: Column, min_words: int = 3, word: str = ALNUM) -> Column:
-    """Sentences of plain text split after '.', '!' or '?' followed by space or the end.
+    """Sentences of plain text, split at '.', '!' or '?' followed by white space or the end.
 
-    Bracketed reference numbers such as ``[3]`` are dropped first; sentences are
-    trimmed and kept when they hold at least ``min_words`` words.
+    The splitting mark is not part of the sentence.  Bracketed reference
+    numbers such as ``[3]`` are dropped first; sentences are trimmed and kept
+    when they hold at least ``min_words`` words.
     """
     c = F.regexp_replace(col, r"\[\d+\]", "")
-    parts = F.split(c, r"(?<=[.!?])(?=\s|$)")
+    parts = F.split(c, r"[.!?](?=\s|$)")
     parts = F.transform(parts, lambda s: F.trim(s))
     return F.filter(parts, lambda s: F.size(F.regexp_extract_all(s, F.lit(f"({word})"), 1)) >= min_words)
 
@@ -90,15 +91,15 @@ TEMPLATE = r"\{\{[^{}]*\}\}"  # one innermost {{template}}
 
 # Markup removed after templates, in order: (pattern, replacement).
 WIKI_MARKUP_RULES = [
-    (r"(?is)<ref\b[^>]*/>", " "),                           # self-closing references
-    (r"(?is)<ref\b[^>]*>.*?</ref\s*>", " "),                # references with contents
-    (r"(?s)<[^>]*>", " "),                                   # other tags
+    (r"(?is)<ref\b[^>]*/>", ""),                            # self-closing references
+    (r"(?is)<ref\b[^>]*>.*?</ref\s*>", ""),                 # references with contents
+    (r"(?s)<[^>]*>", ""),                                    # other tags
     (r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1"),               # [[Target|label]] -> label
     (r"\[\[([^\[\]]*)\]\]", "$1"),                           # [[Target]] -> Target
     (r"\[(?:https?|ftp)://[^\s\]]*\s+([^\]]*)\]", "$1"),     # [url label] -> label
-    (r"\[(?:https?|ftp)://[^\s\]]*\]", " "),                 # [url]
-    (r"(?:https?|ftp)://[^\s\]<>]*", " "),                   # bare URLs
-    (r"={2,}", " "),                                         # heading '=' runs
+    (r"\[(?:https?|ftp)://[^\s\]]*\]", ""),                  # [url]
+    (r"(?:https?|ftp)://[^\s\]<>]*", ""),                    # bare URLs
+    (r"={2,}", ""),                                          # heading '=' runs
     (r"'{2,}", ""),                                          # bold and italic quotes
 ]
 

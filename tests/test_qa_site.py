@@ -99,4 +99,4 @@ def test_sentences_known_case(spark):
     body = "<p>One two three. Too short! Is this the [3] end?</p><pre><code>x = 1. y = 2. z = 3.</code></pre>"
     df = spark.createDataFrame([(body,)], "body string")
     got = df.select(sentences(html_to_text(F.col("body")))).first()[0]
-    assert got == ["One two three.", "Is this the  end?"]
+    assert got == ["One two three", "Is this the  end"]

@@ -118,6 +118,32 @@ def daily_report_stream(spark: SparkSession, data_dir: str, run: StreamRun | Non
     return latest_per_key(spark, run, ["station_id", "date"]).filter(F.col("reports") > 0)
 
 
+def windowed_counts(events: DataFrame, ts: str, keys, length: str, slide: str | None = None,
+                    watermark: str = "30 days") -> DataFrame:
+    """Event-time window counts: tumbling (or sliding, with ``slide``) windows per key.
+
+    The watermark bounds the state: windows older than the latest event time
+    minus ``watermark`` are finalised and rows arriving behind them are dropped.
+    """
+    t = F.col(ts).cast("timestamp")
+    win = F.window(t, length, slide) if slide else F.window(t, length)
+    return (events.withColumn("__t", t).withWatermark("__t", watermark)
+            .groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("events")))
+
+
+def vote_windows(spark: SparkSession, data_dir: str, run: StreamRun | None = None, watermark: str = "30 days",
+                 max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
+    """Valid votes per vote type and UTC day, counted in one-day event-time windows of the vote stream."""
+    run = run or StreamRun.fresh(spark, "vote-windows")
+    lines = table_stream(spark, data_dir, "vote_rows", max_files_per_trigger, folder)
+    votes = xml_rows.parse_vote_lines(lines).filter("is_valid").select("vote_type_id", "creation_date")
+    counts = windowed_counts(votes, "creation_date", ["vote_type_id"], "1 day", watermark=watermark)
+    run_available(counts.select(F.to_date(F.col("window.start")).alias("date"), "vote_type_id", "events"),
+                  run, "update")
+    return latest_per_key(spark, run, ["date", "vote_type_id"]).select(
+        "date", F.col("vote_type_id").cast("int"), F.col("events").cast("bigint").alias("votes"))
+
+
 # The final results stated in DuckDB SQL over the whole tables.
 
 VOTE_STREAM_TALLIES_SQL = "WITH " + _VOTE_PARSE_SQL + """
@@ -141,3 +167,10 @@ GROUP BY date, kind
 DAILY_REPORT_STREAM_SQL = "WITH " + _HOURLY_CTE + """
 SELECT station_id, CAST(ts AS DATE) AS date, count(*) AS reports, max(temp_c) AS max_temp FROM h GROUP BY 1, 2
 """
+
+# Every valid line counts here, re-delivered copies included: the windowed
+# stream counts rows as they arrive.
+VOTE_WINDOWS_SQL = "WITH " + _VOTE_PARSE_SQL + """
+SELECT CAST(replace(date_s, 'T', ' ') AS DATE) AS date, CAST(type_s AS INTEGER) AS vote_type_id, count(*) AS votes
+FROM checked WHERE is_valid GROUP BY 1, 2
+"""

@@ -11,6 +11,7 @@ CASES = [
     (jobs.post_vote_state_stream, jobs.POST_VOTE_STATE_STREAM_SQL),
     (jobs.site_event_stream, jobs.SITE_EVENT_STREAM_SQL),
     (jobs.daily_report_stream, jobs.DAILY_REPORT_STREAM_SQL),
+    (jobs.vote_windows, jobs.VOTE_WINDOWS_SQL),
 ]
 
 

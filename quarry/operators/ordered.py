@@ -12,9 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import checkpoint_root
 
@@ -38,7 +41,9 @@ def prefix_sums(df: DataFrame, key: str, values: Sequence[str],
     checkpoint folder: a table of distinct values, far smaller than its input.
     """
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    cached = df.persist()
+    df = cached.checkpoint(eager=True)
+    cached.unpersist()
     edges = _bucket_edges(df, key, buckets)
     bucketizer = Bucketizer(splits=edges, inputCol="__keyd", outputCol="__bucket", handleInvalid="keep")
     b = bucketizer.transform(df.withColumn("__keyd", F.col(key).cast("double"))).drop("__keyd")
@@ -143,3 +148,50 @@ def ks_distance(df: DataFrame, value: str, group: str, first, second, weight: st
     gap = F.abs(F.col("__a_cum") / n1 - F.col("__b_cum") / n2)
     d = cum.agg(F.coalesce(F.max(gap), F.lit(0.0)).alias("d"))
     return n.select("n1", "n2", d.select("d").scalar().alias("d"))
+
+
+def rank_within_groups(df: DataFrame, group: str, value: str, tie: str, rank_col: str = "rank",
+                       partitions: int | None = None) -> DataFrame:
+    """Ordinal rank within each group, ``value`` descending and ``tie`` ascending, 1-based and gap-free.
+
+    A window partitioned by the group would put a whole group in one task.
+    Instead rows are range-partitioned on (group, value, tie), so a large
+    group is spread over consecutive partitions; each partition numbers its
+    rows per group in sorted order (Arrow batches); the numbered rows are
+    checkpointed so every later read sees the same partitioning; and a table
+    with one row per (partition, group) gives each partition's offset within
+    its group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(group).asc(), F.col(value).desc(), F.col(tie).asc()]
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    schema = T.StructType([*df.schema.fields, T.StructField("__p", T.IntegerType()),
+                           T.StructField("__local", T.LongType())])
+
+    def number(batches):
+        pid = TaskContext.get().partitionId()
+        seen: dict = {}
+        for pdf in batches:
+            keys = pdf[group].astype(object).where(pdf[group].notna(), None)
+            local = []
+            for k in keys:
+                seen[k] = seen.get(k, 0) + 1
+                local.append(seen[k])
+            out = pdf.copy()
+            out["__p"] = pid
+            out["__local"] = pd.Series(local, dtype="int64").values
+            yield out
+
+    numbered = ordered.mapInPandas(number, schema)
+    cached = numbered.persist()
+    numbered = cached.checkpoint(eager=True)
+    cached.unpersist()
+    counts = numbered.groupBy("__p", group).agg(F.max("__local").alias("__n"))
+    w = Window.partitionBy(group).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("__p").alias("__op"), F.col(group).alias("__og"),
+                            F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__off"))
+    # Null groups form a group of their own, so the group key is matched null-safely.
+    ranked = numbered.join(offsets, (F.col("__p") == F.col("__op")) & F.col(group).eqNullSafe(F.col("__og")))
+    return ranked.select(*df.columns, (F.col("__off") + F.col("__local")).cast("int").alias(rank_col))

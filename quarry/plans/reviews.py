@@ -8,12 +8,12 @@ figures are aggregated before they meet the business table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import LETTERS_APOSTROPHE, tokens
 from quarry.operators.features import flatten_json_features, list_indicators
-from quarry.operators.ordered import ks_distance
+from quarry.operators.ordered import ks_distance, rank_within_groups
 from quarry.operators.relational import top_k_per_group
 from quarry.sources.tables import read_table
 
@@ -45,8 +45,9 @@ def city_review_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of each business by review count within its city, and its share of the city's reviews."""
     b = businesses(spark, data_dir).select("business_id", city_key().alias("city"), "review_count")
     totals = b.groupBy("city").agg(F.sum("review_count").alias("__total"))
-    w = Window.partitionBy("city").orderBy(F.col("review_count").desc(), F.col("business_id"))
-    ranked = b.withColumn("rank", F.row_number().over(w))
+    # Ranked without a per-city window, so one city holding a large share of
+    # businesses is still spread over many tasks.
+    ranked = rank_within_groups(b, "city", "review_count", "business_id")
     return ranked.join(totals, "city").select("business_id", "city", "rank",
                                               (F.col("review_count") / F.col("__total")).alias("share"))
 

@@ -71,3 +71,22 @@ def test_bayesian_known_case(spark, tmp_out):
     df.write.parquet(tmp_out + "/reviews.parquet")
     row = q.bayesian_rating(spark, tmp_out).first()
     assert row.reviews == 2 and abs(row.rating - 25 / 7) < 1e-12
+
+
+def test_rank_within_groups_with_a_hot_group(spark):
+    # Made-up rows: one group holds most rows, values repeat, and one group is null.
+    import random
+    from quarry.operators.ordered import rank_within_groups
+    rnd = random.Random(5)
+    rows = [("hot" if i % 10 < 7 else (None if i % 10 == 7 else f"g{i % 3}"), rnd.randint(0, 20), f"id{i:05d}")
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, v int, id string")
+    got = {r.id: r["rank"] for r in rank_within_groups(df, "g", "v", "id", partitions=7).collect()}
+    want = {}
+    by = {}
+    for g, v, i in rows:
+        by.setdefault(g, []).append((-v, i))
+    for g, items in by.items():
+        for pos, (_, i) in enumerate(sorted(items), start=1):
+            want[i] = pos
+    assert got == want

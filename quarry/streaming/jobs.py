@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,14 @@ DAILY_STATE = T.StructType([T.StructField("sums", T.ArrayType(T.DoubleType())),
 def _update_day(key, batches, state):
     """State per station-day: the sum and count of valid readings of each of its 24 hours."""
     if state.exists:
-        sums, counts = list(state.get[0]), list(state.get[1])
+        sums, counts = np.array(state.get[0], dtype="float64"), np.array(state.get[1], dtype="int64")
     else:
-        sums, counts = [0.0] * 24, [0] * 24
+        sums, counts = np.zeros(24), np.zeros(24, dtype="int64")
     for pdf in batches:
-        for hour, temp in zip(pdf["hour"], pdf["temp"]):
-            sums[int(hour)] += float(temp)
-            counts[int(hour)] += 1
-    state.update((sums, counts))
+        hours = pdf["hour"].to_numpy(dtype="int64")
+        sums += np.bincount(hours, weights=pdf["temp"].to_numpy(dtype="float64"), minlength=24)
+        counts += np.bincount(hours, minlength=24)
+    state.update((sums.tolist(), counts.tolist()))
     means = [s / c / 10.0 for s, c in zip(sums, counts) if c > 0]
     yield pd.DataFrame({"station_id": [key[0]], "date": [key[1]], "reports": [len(means)],
                         "max_temp": [max(means) if means else None]})

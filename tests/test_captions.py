@@ -11,7 +11,7 @@ TITLES = {"dr.", "mr.", "mrs.", "ms.", "mayor", "senator", "prof."}
 
 
 def py_names(caption):
-    """Plain-Python statement of the caption rules, used as the reference."""
+    """Plain-Python statement of the caption rules, used as the expected answer."""
     text = caption.strip()
     if len(text) > 250:
         return []
@@ -44,7 +44,7 @@ def py_names(caption):
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_names_match_reference(spark, request, which):
+def test_names_match_plain_python(spark, request, which):
     data_dir = request.getfixturevalue(which)
     got = {(r.caption, r.name) for r in q.caption_names(spark, data_dir).collect()}
     caps = [r.caption for r in spark.read.parquet(data_dir + "/captions.parquet").select("caption").collect()]

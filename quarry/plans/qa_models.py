@@ -67,7 +67,7 @@ def _question_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_classifier(spark: SparkSession, data_dir: str, n_tags: int = 100, split: str = SPLIT_DATE,
-                   reg: float = 0.01, max_iter: int = 15, min_df: float = 3.0, vocab: int = 1 << 14,
+                   reg: float = 0.01, max_iter: int = 10, min_df: float = 3.0, vocab: int = 1 << 14,
                    parallelism: int = 8, rows_per_partition: int = 200_000) -> DataFrame:
     """One binary logistic model per common tag, trained on earlier questions, scored on later ones.
 

@@ -88,8 +88,9 @@ def _possible(sets: DataFrame, percent: int) -> DataFrame:
     """
     tokens = sets.select("id", F.explode("sample").alias("token"))
     found = tokens.join(_shared(tokens), "token").groupBy("id").agg(F.count("*").alias("elsewhere"))
-    missing = F.size("sample") - F.coalesce("elsewhere", F.lit(0))
-    return sets.join(found, "id", "left").where(missing <= F.floor(F.col("n") * (100 - percent) / 100)).select("id")
+    missing = F.col("sampled") - F.coalesce("elsewhere", F.lit(0))
+    sizes = sets.select("id", "n", F.size("sample").alias("sampled"))
+    return sizes.join(found, "id", "left").where(missing <= F.floor(F.col("n") * (100 - percent) / 100)).select("id").distinct()
 
 
 def _groups(prefixes: DataFrame, order: str, within: str | None = None) -> DataFrame:
@@ -140,15 +141,15 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     digests = staged(docs.select("doc_id", _digests(words, every)("text").alias("d")).select("doc_id", "d.*"), "shingle-digests")
     same = ["high", "low"]
     copies = digests.where("n > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    sets = digests.where("n > 0").join(copies, same).where("doc_id = id").dropDuplicates(["id"]).select("id", "n", "sample")
+    sets = digests.where("n > 0").join(copies.select("id"), F.col("doc_id") == F.col("id"), "left_semi").withColumnRenamed("doc_id", "id")
     possible = _possible(sets, percent)
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(possible, "id").dropDuplicates(["id"])
     full = staged(texts.select("id", _sets(words)("text").alias("tokens")), "shingle-sets")
-    tokens = full.select("id", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
+    tokens = full.select("id", F.explode("tokens").alias("token"))
     # Shingles of one document alone come first in either order and match nothing: only their number counts.
-    held = (tokens.join(_shared(tokens.select("token")), "token").groupBy("id", "n")
-            .agg(F.collect_list(F.struct("df", "token")).alias("held")))
+    held = (tokens.join(_shared(tokens.select("token")), "token").groupBy("id")
+            .agg(F.collect_list(F.struct("df", "token")).alias("held")).join(full.select("id", F.size("tokens").alias("n")), "id"))
     room = F.greatest(F.lit(0), F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1 - (F.col("n") - F.size("held")))
     order = lambda key: F.slice(F.transform(F.array_sort(F.transform("held", key)), lambda t: t["token"]), F.lit(1), room)
     prefixes = staged(held.select(

@@ -132,8 +132,9 @@ def pack_sequences(sequences: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Pieces in a window lie without gaps from offset 0; every id is in exactly one piece.
     """
-    pieces = staged(sequences.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("doc_tokens"),
-                                     F.explode(cut_pieces(window)("ids")).alias("piece"))
+    last = F.try_element_at("pieces", F.lit(-1))
+    pieces = staged(sequences.select("doc_id", cut_pieces(window)("ids").alias("pieces"))
+                    .select("doc_id", (last["start"] + last["length"]).alias("doc_tokens"), F.explode("pieces").alias("piece"))
                     .select("doc_id", "doc_tokens", "piece.*"), "pieces")
     counts = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CUT = re.compile(r"(?<=\S) ")
-MAX_UNITS = 1 << 20
+MAX_UNITS = 3 << 18
 MAX_LENGTH = 64
 
 

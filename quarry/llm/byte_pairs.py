@@ -129,7 +129,7 @@ def text_encoder(path: str) -> Callable:
     @F.arrow_udf("binary")
     def encode_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_encoder(path).ids(run) for run in text_slices(texts)] or [pa.array([], pa.binary())])
-    return encode_text
+    return encode_text.asNondeterministic()  # else Spark encodes again for each use of the ids
 
 
 def id_decoder(path: str) -> Callable:

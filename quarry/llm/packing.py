@@ -110,18 +110,19 @@ def _places(plan: list[tuple[tuple[int, ...], int]]) -> dict[str, np.ndarray]:
     return dict(zip(("length", "first", "sequence", "offset"), np.array(rows, np.int64).reshape(-1, 4).T, strict=True))
 
 
-PIECES = "array<struct<start:long,length:int,ids_crc32:long>>"
+PIECES = "array<struct<start:long,length:int,ids_crc32:long,doc_tokens:long>>"
 PLACE = StructType([StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
 
 def cut_pieces(window: int = WINDOW):
-    """A column function from ids to pieces of at most a window, each with the checksum of its ids."""
+    """A column function from ids to pieces of at most a window, each with the checksum of its ids and the length of the whole."""
     import zlib
 
     @F.arrow_udf(PIECES)
     def pieces(ids: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64())]))
-        return pa.array([[{"start": i // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int32()), ("ids_crc32", pa.int64()),
+                                  ("doc_tokens", pa.int64())]))
+        return pa.array([[{"start": i // 4, "length": len(part) // 4, "ids_crc32": zlib.crc32(part), "doc_tokens": len(data) // 4}
                           for i in range(0, len(data), 4 * window) for part in (data[i:i + 4 * window],)]
                          for data in (x.as_py() for x in ids)], kind)
     return pieces
@@ -132,10 +133,8 @@ def pack_sequences(sequences: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Pieces in a window lie without gaps from offset 0; every id is in exactly one piece.
     """
-    last = F.try_element_at("pieces", F.lit(-1))
-    pieces = staged(sequences.select("doc_id", cut_pieces(window)("ids").alias("pieces"))
-                    .select("doc_id", (last["start"] + last["length"]).alias("doc_tokens"), F.explode("pieces").alias("piece"))
-                    .select("doc_id", "doc_tokens", "piece.*"), "pieces")
+    # The ids are named once only: Spark would compute them again for every other mention.
+    pieces = staged(sequences.select("doc_id", F.explode(cut_pieces(window)("ids")).alias("piece")).select("doc_id", "piece.*"), "pieces")
     counts = np.zeros(window + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():
         counts[row["length"]] = row["count"]

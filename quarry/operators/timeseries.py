@@ -74,7 +74,7 @@ def autocorrelation(df: DataFrame, keys: Sequence[str], ts: str, value: str, max
         (F.col("__t") + F.col("lag") * _step(step_seconds)).alias(ts))
     pairs = shifted.join(centred.withColumnRenamed("__d", "__d2"), [*keys, ts])
     sums = pairs.groupBy(*keys, "lag").agg(F.sum(F.col("__d1") * F.col("__d2")).alias("__s"))
-    return sums.join(g0, list(keys)).select(*keys, F.col("lag").cast("int"), (F.col("__s") / F.col("__g0")).alias("acf"))
+    return sums.join(g0, list(keys)).select(*keys, F.col("lag").cast("int"), F.try_divide("__s", "__g0").alias("acf"))
 
 
 def rolling_calendar(df: DataFrame, keys: Sequence[str], date: str, value: str, days: int,

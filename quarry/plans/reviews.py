@@ -49,7 +49,7 @@ def city_review_share(spark: SparkSession, data_dir: str) -> DataFrame:
     # businesses is still spread over many tasks.
     ranked = rank_within_groups(b, "city", "review_count", "business_id")
     return ranked.join(totals, "city").select("business_id", "city", "rank",
-                                              (F.col("review_count") / F.col("__total")).alias("share"))
+                                              F.try_divide("review_count", "__total").alias("share"))
 
 
 CITY_REVIEW_SHARE_SQL = """

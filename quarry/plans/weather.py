@@ -117,7 +117,7 @@ def temperature_anomalies(spark: SparkSession, data_dir: str, threshold: float =
             .join(means, ["station_id", "month", "hour"])
             .select("station_id", "ts", (F.col("temp_c") - F.col("mean_temp")).alias("residual")))
     s = res.groupBy("station_id").agg(F.stddev_samp("residual").alias("__s"))
-    z = res.join(s, "station_id").withColumn("z", F.col("residual") / F.col("__s"))
+    z = res.join(s, "station_id").withColumn("z", F.try_divide("residual", "__s"))
     return z.filter(F.abs("z") > threshold).select("station_id", "ts", "residual", "z")
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+TERMS = 10_000_000  # their number grows with the square root of the sample size
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction for the regularised incomplete beta (modified Lentz)."""
     tiny = 1e-300
@@ -23,7 +26,7 @@ def _betacf(a: float, b: float, x: float) -> float:
     d = tiny if abs(d) < tiny else d
     d = 1.0 / d
     h = d
-    for m in range(1, 10000):
+    for m in range(1, TERMS):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -41,8 +44,8 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function does not converge at {a}, {b}, {x}")
 
 
 def betainc(a: float, b: float, x: float) -> float:

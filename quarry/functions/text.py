@@ -7,6 +7,8 @@ stay in whole-stage code generation or at least never leave the executor JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,10 +44,20 @@ def unescape_xml(col: Column) -> Column:
                            F.lit("unescapeXml"), col)
 
 
+def trim_space(col: Column) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
+# The value of an <a> element's href with its quotes; other attributes and their values are passed over.
+HREF = r"""(?is)<a(?:\s|\s(?:[^>"']|"[^"]*"|'[^']*')*?\s)href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+QUOTES = r"""^["']|["']$"""
+
+
 def html_links(col: Column) -> Column:
-    """``href`` values of ``<a>`` elements, entities decoded and trimmed."""
-    raw = F.regexp_extract_all(col, F.lit(r"""(?is)<a\s[^>]*?\bhref\s*=\s*["']([^"']*)["']"""), 1)
-    return F.transform(raw, lambda h: F.trim(unescape_html(h)))
+    """``href`` values of ``<a>`` elements, quoted in either way or not at all, entities decoded and trimmed."""
+    raw = F.regexp_extract_all(col, F.lit(HREF), 1)
+    return F.transform(raw, lambda h: trim_space(unescape_html(F.regexp_replace(h, QUOTES, ""))))
 
 
 def html_to_text(col: Column, drop_code: bool = True) -> Column:
@@ -67,35 +79,51 @@ def sentences(col: Column, min_words: int = 3, word: str = ALNUM) -> Column:
     """
     c = F.regexp_replace(col, r"\[\d+\]", "")
     parts = F.split(c, r"[.!?](?=\s|$)")
-    parts = F.transform(parts, lambda s: F.trim(s))
+    parts = F.transform(parts, trim_space)
     return F.filter(parts, lambda s: F.size(F.regexp_extract_all(s, F.lit(f"({word})"), 1)) >= min_words)
 
 
-def strip_wiki_markup(col: Column, template_depth: int = 6) -> Column:
+def nesting_depth(col: Column, opening: str, closing: str) -> Column:
+    """How deep pairs of two literal marks are nested in a text, at most."""
+    marks = F.regexp_extract_all(col, F.lit(f"{re.escape(opening)}|{re.escape(closing)}"), 0)
+
+    def follow(state: Column, mark: Column) -> Column:
+        now = F.greatest(F.lit(0), state["now"] + F.when(mark == opening, 1).otherwise(-1))
+        return F.struct(now.alias("now"), F.greatest(state["most"], now).alias("most"))
+
+    return F.aggregate(marks, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), follow, lambda state: state["most"])
+
+
+def _replace_nested(col: Column, pattern: str, replacement: str, opening: str, closing: str) -> Column:
+    """Replace the innermost matches first, as often as marks are nested."""
+    passes = F.sequence(F.lit(0), nesting_depth(col, opening, closing))
+    return F.aggregate(passes, col, lambda text, _: F.regexp_replace(text, pattern, replacement))
+
+
+def strip_wiki_markup(col: Column) -> Column:
     """Plain text of wiki markup.
 
-    Templates ``{{...}}`` go with their contents, nested up to ``template_depth``
-    levels (innermost first); ``<ref>...</ref>`` goes with its contents; other
-    tags go; ``[[Target|label]]`` keeps the label and ``[[Target]]`` the target;
+    Templates ``{{...}}`` go with their contents, however deeply nested;
+    ``<ref>...</ref>`` goes with its contents; other tags go; ``[[Target|label]]``
+    keeps the label and ``[[Target]]`` the target, links inside links first;
     ``[url label]`` keeps the label; bare URLs, heading '=' runs and ''' quotes go.
     """
-    c = col
-    for _ in range(template_depth):
-        c = F.regexp_replace(c, TEMPLATE, "")
+    c = _replace_nested(col, TEMPLATE, "", "{{", "}}")
     for pattern, repl in WIKI_MARKUP_RULES:
-        c = F.regexp_replace(c, pattern, repl)
+        c = _replace_nested(c, LINK, repl, "[[", "]]") if pattern == LINK else F.regexp_replace(c, pattern, repl)
     return c
 
 
 TEMPLATE = r"\{\{[^{}]*\}\}"  # one innermost {{template}}
+LINK = r"\[\[(?:[^\[\]|]*\|)?([^\[\]]*)\]\]"  # one innermost [[Target|label]] or [[Target]]
+LINK_TARGET = r"\[\[([^\[\]|#]*)[^\[\]]*\]\]"
 
 # Markup removed after templates, in order: (pattern, replacement).
 WIKI_MARKUP_RULES = [
     (r"(?is)<ref\b[^>]*/>", ""),                            # self-closing references
     (r"(?is)<ref\b[^>]*>.*?</ref\s*>", ""),                 # references with contents
     (r"(?s)<[^>]*>", ""),                                    # other tags
-    (r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1"),               # [[Target|label]] -> label
-    (r"\[\[([^\[\]]*)\]\]", "$1"),                           # [[Target]] -> Target
+    (LINK, "$1"),                                            # the label, or else the target
     (r"\[(?:https?|ftp)://[^\s\]]*\s+([^\]]*)\]", "$1"),     # [url label] -> label
     (r"\[(?:https?|ftp)://[^\s\]]*\]", ""),                  # [url]
     (r"(?:https?|ftp)://[^\s\]<>]*", ""),                    # bare URLs
@@ -105,8 +133,16 @@ WIKI_MARKUP_RULES = [
 
 
 def wiki_link_targets(col: Column) -> Column:
-    """Distinct internal link targets: the part of ``[[...]]`` before '|' or '#', trimmed."""
-    raw = F.regexp_extract_all(col, F.lit(r"\[\[([^\[\]|#]*)[^\[\]]*\]\]"), 1)
+    """Distinct internal link targets: the part of ``[[...]]`` before '|' or '#', trimmed.
+
+    A link may hold other links, as picture captions do; all of them count.
+    """
+    def take_innermost(state: Column, _: Column) -> Column:
+        found = F.regexp_extract_all(state["text"], F.lit(LINK_TARGET), 1)
+        return F.struct(F.regexp_replace(state["text"], LINK_TARGET, "").alias("text"), F.concat(state["found"], found).alias("found"))
+
+    nothing = F.struct(col.alias("text"), F.array().cast("array<string>").alias("found"))
+    raw = F.aggregate(F.sequence(F.lit(0), nesting_depth(col, "[[", "]]")), nothing, take_innermost, lambda state: state["found"])
     return F.array_distinct(F.filter(F.transform(raw, lambda t: F.trim(t)), lambda t: t != ""))
 
 

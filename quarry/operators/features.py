@@ -12,6 +12,8 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import nesting_depth
+
 NUMERIC_VARIANTS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -22,7 +24,7 @@ def list_indicators(df: DataFrame, key: str, array_col: str, feature_col: str =
               .select(key, feature_col, F.lit(1).alias(value_col)))
 
 
-def flatten_json_features(df: DataFrame, key: str, json_col: str, sep: str = "_", max_depth: int = 6,
+def flatten_json_features(df: DataFrame, key: str, json_col: str, sep: str = "_",
                           feature_col: str = "feature", value_col: str = "value") -> DataFrame:
     """Flatten a JSON object column into numeric features.
 
@@ -31,6 +33,8 @@ def flatten_json_features(df: DataFrame, key: str, json_col: str, sep: str = "_"
     JSON null (and arrays) give no row; null or unparsable text gives no rows.
     Parsing uses Spark's variant type, so it stays in the JVM.
     """
+    bare = F.regexp_replace(json_col, r'"(?:[^"\\]++|\\.)*+"', "")
+    levels = df.agg(F.max(nesting_depth(bare, "{", "}"))).first()[0] or 1
     root = df.select(key, F.try_parse_json(F.col(json_col)).alias("__v")).filter(F.col("__v").isNotNull())
 
     def entries(col):
@@ -38,7 +42,7 @@ def flatten_json_features(df: DataFrame, key: str, json_col: str, sep: str = "_"
 
     level = root.select(key, entries("__v")).select(key, F.col("__k").alias("__path"), "__val")
     leaves = []
-    for _ in range(max_depth):
+    for _ in range(levels):
         kind = F.schema_of_variant("__val")
         is_obj = kind.startswith("OBJECT")
         leaves.append(level.filter(~is_obj))

@@ -14,6 +14,8 @@ vertex is spread over many tasks instead of landing whole in one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,8 +105,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return ranks.select(F.col("id").alias(id_col), "rank")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
-                         max_iter: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "id") -> DataFrame:
     """Smallest vertex id of each vertex's connected component, by min-label propagation.
 
     Each round every vertex takes the smallest label among itself and its
@@ -113,7 +114,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     adj = undirected(edges, weight=None).select("src", "dst").distinct().persist()
     labels = vertices.select(F.col(id_col).alias("id")).distinct().select("id", F.col("id").alias("label"))
     labels = _cut(labels.persist(), 0)
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         offered = adj.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         new = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
         new = _cut(new.persist(), i)
@@ -127,7 +128,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     return labels.select(F.col("id").alias(id_col), F.col("label").alias("component"))
 
 
-def hop_distances(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, source) -> DataFrame:
     """Fewest edges from ``source`` to each reachable vertex (breadth-first, by frontier joins).
 
     The state is one table ``(id, hops)``; each round joins the newest frontier
@@ -138,7 +139,7 @@ def hop_distances(edges: DataFrame, source, max_hops: int = 10_000) -> DataFrame
     spark = edges.sparkSession
     dtype = edges.schema["src"].dataType.simpleString()
     dist = _cut(spark.createDataFrame([(source, 0)], f"id {dtype}, hops int").persist(), 0)
-    for i in range(1, max_hops + 1):
+    for i in count(1):
         frontier = dist.filter(F.col("hops") == i - 1).select(F.col("id").alias("src"))
         reached = frontier.join(adj, "src").select(F.col("dst").alias("id"), F.lit(i).alias("hops"))
         new = dist.unionByName(reached).groupBy("id").agg(F.min("hops").alias("hops"))

@@ -129,7 +129,8 @@ def ks_distance(df: DataFrame, value: str, group: str, first, second, weight: st
     """Two-sample Kolmogorov-Smirnov statistic between two groups of ``df``.
 
     Returns one row ``(n1, n2, d)``; d is the largest gap between the two
-    empirical CDFs, evaluated at every distinct value.  ``weight`` names an
+    empirical CDFs, evaluated at every distinct value, and null if a group is
+    empty.  ``weight`` names an
     optional count column, so pre-aggregated ``(value, group, n)`` rows work.
     """
     w = F.col(weight) if weight else F.lit(1)
@@ -145,8 +146,7 @@ def ks_distance(df: DataFrame, value: str, group: str, first, second, weight: st
                 F.coalesce(F.sum("__b"), F.lit(0)).cast("bigint").alias("n2"))
     n1 = n.select("n1").scalar()
     n2 = n.select("n2").scalar()
-    gap = F.abs(F.col("__a_cum") / n1 - F.col("__b_cum") / n2)
-    d = cum.agg(F.coalesce(F.max(gap), F.lit(0.0)).alias("d"))
+    d = cum.agg(F.max(F.abs(F.try_divide("__a_cum", n1) - F.try_divide("__b_cum", n2))).alias("d"))
     return n.select("n1", "n2", d.select("d").scalar().alias("d"))
 
 

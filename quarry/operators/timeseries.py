@@ -13,6 +13,7 @@ one task, which holds for sensor series bounded by their time span.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -61,7 +62,8 @@ def autocorrelation(df: DataFrame, keys: Sequence[str], ts: str, value: str, max
                     step_seconds: int = 3600) -> DataFrame:
     """``γk / γ0`` around each series' mean for lags 1..max_lag measured in time steps.
 
-    Pairs exist only where both points are present.  Each point is paired
+    Pairs exist only where both points are present; a lag without pairs has the
+    sum 0, and a constant series has no autocorrelation.  Each point is paired
     with its ``max_lag`` successors by an equi-join on the shifted time, a
     fixed fan-out per point.
     """
@@ -74,7 +76,8 @@ def autocorrelation(df: DataFrame, keys: Sequence[str], ts: str, value: str, max
         (F.col("__t") + F.col("lag") * _step(step_seconds)).alias(ts))
     pairs = shifted.join(centred.withColumnRenamed("__d", "__d2"), [*keys, ts])
     sums = pairs.groupBy(*keys, "lag").agg(F.sum(F.col("__d1") * F.col("__d2")).alias("__s"))
-    return sums.join(g0, list(keys)).select(*keys, F.col("lag").cast("int"), F.try_divide("__s", "__g0").alias("acf"))
+    return g0.select("*", lags).join(sums, [*keys, "lag"], "left").select(
+        *keys, F.col("lag").cast("int"), F.try_divide(F.coalesce("__s", F.lit(0.0)), "__g0").alias("acf"))
 
 
 def rolling_calendar(df: DataFrame, keys: Sequence[str], date: str, value: str, days: int,
@@ -216,56 +219,45 @@ def periodogram(df: DataFrame, keys: Sequence[str], value: str, order: str,
 
 
 def online_changepoints(df: DataFrame, keys: Sequence[str], order: str, value: str, hazard: float = 1 / 100,
-                        mu0: float | None = None, kappa0: float = 1.0, alpha0: float = 1.0,
-                        beta0: float | None = None, max_run: int = 400) -> DataFrame:
+                        mean: float = 0.0, weight: float = 0.01, shape: float = 1.0, scale: float = 1.0,
+                        recent: int = 5, negligible: float = 1e-12) -> DataFrame:
     """Bayesian online changepoint detection (Adams and MacKay, 2007) per series.
 
-    Normal observations with unknown mean and variance (normal-gamma prior,
-    Student-t predictive); a constant hazard.  Returns for every point the most
-    probable run length, its posterior probability and the probability that a
-    change happened at that point.  Run lengths beyond ``max_run`` are folded
-    into the longest one, bounding the work per point.
+    Observations between changes are normal with unknown mean and variance; what
+    is believed of them beforehand is a normal-gamma distribution (``mean`` worth
+    ``weight`` observations, ``shape``, ``scale``).  Returns for every point the most
+    probable run length, its probability, and the probability that a change
+    happened within the last ``recent`` points.  Runs of a probability below
+    ``negligible`` are given up; no length is too long to be reported.
     """
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType([*key_fields, df.schema[order], T.StructField("run_length", T.LongType()),
                            T.StructField("run_probability", T.DoubleType()),
                            T.StructField("change_probability", T.DoubleType())])
-    from math import lgamma, log, pi
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def follow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order)
-        x = pdf[value].to_numpy(dtype="float64")
-        m0 = float(np.mean(x)) if mu0 is None else mu0
-        b0 = float(np.var(x)) if beta0 is None else beta0
-        b0 = b0 if b0 > 0 else 1.0
-        mu = np.array([m0]); kappa = np.array([kappa0]); alpha = np.array([alpha0]); beta = np.array([b0])
-        log_r = np.array([0.0])
-        rl, rp, cp = [], [], []
-        for xt in x:
-            scale2 = beta * (kappa + 1) / (alpha * kappa)
-            nu = 2 * alpha
-            z = (xt - mu) ** 2 / (nu * scale2)
-            log_pred = (np.vectorize(lgamma)((nu + 1) / 2) - np.vectorize(lgamma)(nu / 2)
-                        - 0.5 * np.log(nu * pi * scale2) - (nu + 1) / 2 * np.log1p(z))
-            grow = log_r + log_pred + log(1 - hazard)
-            change = np.logaddexp.reduce(log_r + log_pred + log(hazard))
-            new = np.concatenate([[change], grow])
-            new -= np.logaddexp.reduce(new)
-            mu_n = (kappa * mu + xt) / (kappa + 1)
-            beta_n = beta + kappa * (xt - mu) ** 2 / (2 * (kappa + 1))
-            mu = np.concatenate([[m0], mu_n]); kappa = np.concatenate([[kappa0], kappa + 1])
-            alpha = np.concatenate([[alpha0], alpha + 0.5]); beta = np.concatenate([[b0], beta_n])
-            if len(new) > max_run:
-                tail = np.logaddexp.reduce(new[max_run - 1:])
-                new = np.concatenate([new[:max_run - 1], [tail]])
-                mu, kappa, alpha, beta = mu[:max_run], kappa[:max_run], alpha[:max_run], beta[:max_run]
-            log_r = new
-            best = int(np.argmax(log_r))
-            rl.append(best); rp.append(float(np.exp(log_r[best]))); cp.append(float(np.exp(log_r[0])))
+        shapes = shape + np.arange(len(pdf) + 1) / 2
+        factor = np.array([math.lgamma(s + 0.5) - math.lgamma(s) for s in shapes])
+        length, centre, spread, chance = np.zeros(1, int), np.array([mean]), np.array([scale]), np.zeros(1)
+        rows = []
+        for i, x in enumerate(pdf[value].to_numpy(dtype="float64"), 1):
+            seen = weight + length
+            width = 2 * spread * (seen + 1) / seen
+            fit = factor[length] - 0.5 * np.log(np.pi * width) - (shapes[length] + 0.5) * np.log1p((x - centre) ** 2 / width)
+            joint = chance + fit
+            grown = np.append(np.logaddexp.reduce(joint) + np.log(hazard), joint + np.log1p(-hazard))
+            grown -= np.logaddexp.reduce(grown)
+            spread = np.append(scale, spread + seen * (x - centre) ** 2 / (2 * (seen + 1)))
+            centre = np.append(mean, (seen * centre + x) / (seen + 1))
+            length = np.append(0, length + 1)
+            kept = grown > np.log(negligible)
+            length, centre, spread, chance = length[kept], centre[kept], spread[kept], grown[kept]
+            best = chance.argmax()
+            # The run that is as long as the series began with it, not with a change.
+            rows.append((length[best], np.exp(chance[best]), np.exp(chance[(length <= recent) & (length < i)]).sum()))
         out = pdf[[*keys, order]].copy()
-        out["run_length"] = rl
-        out["run_probability"] = rp
-        out["change_probability"] = cp
-        return out
+        out[["run_length", "run_probability", "change_probability"]] = np.array(rows, float).reshape(-1, 3)
+        return out.astype({"run_length": "int64"})
 
-    return df.select(*keys, order, value).groupBy(*keys).applyInPandas(run, schema)
+    return df.select(*keys, order, value).groupBy(*keys).applyInPandas(follow, schema)

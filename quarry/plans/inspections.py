@@ -294,14 +294,15 @@ WHERE rn = 1
 def borough_score_tests(spark: SparkSession, data_dir: str, alpha: float = 0.05) -> DataFrame:
     """One-sample t test of each borough's latest scores against the all-borough mean.
 
-    Rejections use a Bonferroni threshold ``alpha / number of boroughs``.
+    Rejections use a Bonferroni threshold ``alpha / number of boroughs``.  A
+    borough whose scores are all equal, or that has one score, has no t.
     """
     ins = read_table(spark, data_dir, "inspections")
     per = _latest_by_borough(ins)
     mu = per.select(F.avg("score")).scalar()
     stats = per.groupBy("borough").agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean"),
                                         F.stddev_samp("score").alias("__s"))
-    t = (F.col("mean") - mu) / (F.col("__s") / F.sqrt(F.col("n")))
+    t = F.try_divide(F.col("mean") - mu, F.col("__s") / F.sqrt(F.col("n")))
     tests = stats.withColumn("t", t).withColumn("p_value", t_p_value(F.col("t"), F.col("n") - 1))
     m = tests.select(F.count(F.lit(1))).scalar()
     return tests.select("borough", "n", "mean", "t", "p_value",

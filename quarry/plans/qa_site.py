@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import html_links, html_to_text, sentences, tag_list
+from quarry.functions.text import HREF, QUOTES, html_links, html_to_text, sentences, tag_list
 from quarry.operators.ordered import approx_quantiles, equal_width_histogram, exact_quantiles, fraction_below
 from quarry.operators.relational import describe
 from quarry.sources import xml_rows
@@ -426,6 +426,10 @@ SELECT tag, count(*) AS questions, count(*) / (SELECT count(*) FROM q) AS share
 """
 
 
+def _sql(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
 def post_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hyperlinks (``<a href>``) of each post body."""
     p = posts(spark, data_dir, "body")
@@ -433,11 +437,11 @@ def post_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links
 
 
-POST_LINKS_SQL = "WITH " + _DISTINCT_POSTS + """
+POST_LINKS_SQL = "WITH " + _DISTINCT_POSTS + f"""
 SELECT DISTINCT id AS post_id,
        trim(replace(replace(replace(replace(replace(u, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
                             '&#39;', ''''), '&amp;', '&')) AS url
-FROM (SELECT id, unnest(regexp_extract_all(body, '(?is)<a\\s[^>]*?\\bhref\\s*=\\s*["'']([^"'']*)["'']', 1)) AS u FROM dp)
+FROM (SELECT id, regexp_replace(unnest(regexp_extract_all(body, '{_sql(HREF)}', 1)), '{_sql(QUOTES)}', '', 'g') AS u FROM dp)
 """
 
 

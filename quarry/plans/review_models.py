@@ -77,7 +77,7 @@ def attribute_predictions(b: DataFrame) -> DataFrame:
     empty = F.udf(lambda: SparseVector(size, [], []), VectorUDT())
     data = (b.select("business_id", "stars").join(vectors, "business_id", "left")
              .withColumn("features", F.coalesce("features", empty())))
-    model = ml.fit_ridge(data, "features", "stars", reg=0.1)
+    model = ml.fit_ridge_cv(data, "features", "stars")
     return model.transform(data).select("business_id", "predicted")
 
 
@@ -148,11 +148,11 @@ def fit_text_model(train: DataFrame, kind: str = "tfidf", reg: float = 0.1) -> P
     prepared = PipelineModel(stages=stages).transform(train)
     tokens = "tokens_12" if kind == "bigrams" else "tokens"
     if kind == "counts":
-        feats = ml.fit_counts(prepared, tokens, "features")
+        feats = ml.word_counts(tokens, "features")
     else:
         feats = ml.fit_smooth_tfidf(prepared, tokens, "features")
     featurised = feats.transform(prepared).persist()
-    reg_model = ml.fit_ridge(featurised, "features", "stars", reg=reg, max_iter=50)
+    reg_model = ml.fit_ridge(featurised, "features", "stars", reg=reg)
     featurised.unpersist()
     return PipelineModel(stages=[*stages, *feats.stages, reg_model])
 
@@ -224,7 +224,8 @@ def review_ab_test(spark: SparkSession, data_dir: str, salt: str = "arm") -> Dat
     Each reviewer is assigned to arm A or B by a hash of their id; the unit of
     analysis is the reviewer (their mean stars), so heavy reviewers do not
     dominate.  One row with both arms' sizes and means, the difference, t,
-    Welch degrees of freedom and the two-sided p-value.
+    Welch degrees of freedom and the two-sided p-value; without any spread
+    between reviewers the last three are null.
     """
     r = reviews(spark, data_dir, "user_id", "stars")
     per_user = r.groupBy("user_id").agg(F.avg("stars").alias("m"), F.count(F.lit(1)).alias("n"))
@@ -237,10 +238,11 @@ def review_ab_test(spark: SparkSession, data_dir: str, salt: str = "arm") -> Dat
     # column folds them into one row without a join.
     one = a.unionByName(b, allowMissingColumns=True).agg(
         *[F.max(c).alias(c) for c in ["users_a", "reviews_a", "mean_a", "var_a", "users_b", "reviews_b", "mean_b", "var_b"]])
-    se2a = F.col("var_a") / F.col("users_a")
-    se2b = F.col("var_b") / F.col("users_b")
-    t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(se2a + se2b)
-    dof = (se2a + se2b) ** 2 / (se2a ** 2 / (F.col("users_a") - 1) + se2b ** 2 / (F.col("users_b") - 1))
+    se2a = F.try_divide("var_a", "users_a")
+    se2b = F.try_divide("var_b", "users_b")
+    t = F.try_divide(F.col("mean_a") - F.col("mean_b"), F.sqrt(se2a + se2b))
+    dof = F.try_divide((se2a + se2b) ** 2, F.try_divide(se2a ** 2, F.col("users_a") - 1)
+                       + F.try_divide(se2b ** 2, F.col("users_b") - 1))
     return one.select("users_a", "users_b", "reviews_a", "reviews_b", "mean_a", "mean_b",
                       (F.col("mean_a") - F.col("mean_b")).alias("difference"), t.alias("t"), dof.alias("dof"),
                       t_p_value(t, dof).alias("p_value"))

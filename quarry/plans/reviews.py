@@ -112,12 +112,12 @@ CITY_MODEL_SQL = "WITH " + _CITY_MODEL_CTE + "SELECT business_id, predicted FROM
 
 
 def regression_metrics(df: DataFrame, label: str, pred: str) -> DataFrame:
-    """MAE, MSE, RMSE and R² in one aggregate."""
+    """MAE, MSE, RMSE and R² (null if all labels are equal) in one aggregate."""
     err = F.col(pred) - F.col(label)
     m = df.agg(F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"),
                F.sum(err * err).alias("__sse"), F.var_pop(label).alias("__var"), F.count(F.lit(1)).alias("__n"))
     return m.select("mae", "mse", F.sqrt("mse").alias("rmse"),
-                    (1 - F.col("__sse") / (F.col("__var") * F.col("__n"))).alias("r2"))
+                    (1 - F.try_divide("__sse", F.col("__var") * F.col("__n"))).alias("r2"))
 
 
 def city_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -218,8 +218,8 @@ m AS (SELECT station_id, avg(temp_c) AS m FROM h GROUP BY 1),
 c AS (SELECT h.station_id, h.ts, h.temp_c - m.m AS d FROM h JOIN m USING (station_id)),
 g AS (SELECT station_id, sum(d * d) AS g0 FROM c GROUP BY 1),
 l AS (SELECT CAST(range AS INTEGER) AS lag FROM range(1, 49))
-SELECT a.station_id, l.lag, sum(a.d * b.d) / any_value(g.g0) AS acf
-FROM c a CROSS JOIN l JOIN c b ON b.station_id = a.station_id AND b.ts = a.ts + l.lag * INTERVAL 1 HOUR
+SELECT a.station_id, l.lag, coalesce(sum(a.d * b.d), 0) / any_value(g.g0) AS acf
+FROM c a CROSS JOIN l LEFT JOIN c b ON b.station_id = a.station_id AND b.ts = a.ts + l.lag * INTERVAL 1 HOUR
 JOIN g ON g.station_id = a.station_id
 GROUP BY a.station_id, l.lag
 """
@@ -281,9 +281,13 @@ def temperature_periodogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_changepoints(spark: SparkSession, data_dir: str, expected_run_days: float = 100.0) -> DataFrame:
-    """Online changepoint run-length posterior over each station's daily mean temperatures."""
+    """Online changepoint run-length posterior over each station's daily mean temperatures.
+
+    Beforehand a run's mean is taken to be near 10 degrees, give or take some 15, and its days within some 5 of it.
+    """
     d = daily_means(hourly(spark, data_dir))
-    return ts_ops.online_changepoints(d, ["station_id"], "date", "daily_mean", hazard=1.0 / expected_run_days)
+    return ts_ops.online_changepoints(d, ["station_id"], "date", "daily_mean", hazard=1.0 / expected_run_days,
+                                       mean=10.0, weight=0.1, shape=2.0, scale=25.0)
 
 
 def temperature_arima(spark: SparkSession, data_dir: str, p: int = 2, q: int = 1, long_ar: int = 7) -> DataFrame:
@@ -357,8 +361,9 @@ HORIZON_HOURS = 24
 def forecast_features(h: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
     """Features known ``horizon`` hours before each hour: lags, a trailing daily mean and seasonal terms.
 
-    Lags are exact time offsets found by equi-joins on the shifted hour, so
-    absent hours give null features rather than shifted ones.
+    Lags are exact time offsets found by equi-joins on the shifted hour.  Where
+    that hour is absent, ``known`` stands in: the latest temperature that was
+    known ``horizon`` hours before.
     """
     base = h.select("station_id", "ts", "temp_c")
 
@@ -366,13 +371,15 @@ def forecast_features(h: DataFrame, horizon: int = HORIZON_HOURS) -> DataFrame:
         return base.select("station_id", (F.col("ts") + F.expr(f"INTERVAL {hours} HOURS")).alias("ts"),
                            F.col("temp_c").alias(name))
 
-    w = Window.partitionBy("station_id").orderBy(F.unix_seconds(F.col("ts").cast("timestamp"))).rangeBetween(
-        -(horizon + 23) * 3600, -horizon * 3600)
-    roll = base.select("station_id", "ts", F.avg("temp_c").over(w).alias("roll_day"))
+    in_time = Window.partitionBy("station_id").orderBy(F.unix_seconds(F.col("ts").cast("timestamp")))
+    day = in_time.rangeBetween(-(horizon + 23) * 3600, -horizon * 3600)
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -horizon * 3600)
+    roll = base.select("station_id", "ts", F.avg("temp_c").over(day).alias("roll_day"), F.last("temp_c").over(earlier).alias("known"))
     feats = base
     for hours, name in [(horizon, "lag_h"), (horizon + 1, "lag_h1"), (horizon + 24, "lag_2d"), (168, "lag_week")]:
         feats = feats.join(lag(hours, name), ["station_id", "ts"], "left")
-    feats = feats.join(roll, ["station_id", "ts"], "left")
+    feats = feats.join(roll, ["station_id", "ts"], "left").withColumns(
+        {c: F.coalesce(c, "known") for c in ("lag_h", "lag_h1", "lag_2d", "lag_week", "roll_day")})
     t = _hours_since_epoch()
     sy, cy, sd, cd = ts_ops.fourier_terms(t, [YEAR_HOURS, DAY_HOURS])
     return feats.select("*", F.lit(1.0).alias("one"), sy.alias("sin_year"), cy.alias("cos_year"),
@@ -386,16 +393,22 @@ def temperature_lag_forecast(spark: SparkSession, data_dir: str, split: str = FO
     """24-hour-ahead temperature forecast per station from lags, a trailing mean and seasonal terms.
 
     One least-squares model per station is fitted on hours before ``split``
-    and applied to the present hours from ``split`` on.
+    and applied to all present hours from ``split`` on.  A station that no model
+    could be fitted for keeps its latest known temperature, or without one gets
+    the mean of that month and hour over all stations.
     """
-    feats = forecast_features(hourly(spark, data_dir)).persist()
+    feats = forecast_features(hourly(spark, data_dir))
     cut = F.lit(split).cast("timestamp_ntz")
-    coefs = ts_ops.grouped_least_squares(feats.filter(F.col("ts") < cut), ["station_id"], FORECAST_TERMS,
+    past = feats.filter(F.col("ts") < cut)
+    coefs = ts_ops.grouped_least_squares(past, ["station_id"], FORECAST_TERMS,
                                          "temp_c", names=[f"b_{c}" for c in FORECAST_TERMS], ridge=1e-6,
                                          min_rows=len(FORECAST_TERMS) + 1)
-    test = feats.filter(F.col("ts") >= cut).dropna(subset=FORECAST_TERMS)
+    season = [F.month("ts").alias("month"), F.hour("ts").alias("hour")]
+    seasonal = past.groupBy(*season).agg(F.avg("temp_c").alias("seasonal"))
+    test = feats.filter(F.col("ts") >= cut).select("*", *season)
     pred = sum(F.col(f"b_{c}") * F.col(c) for c in FORECAST_TERMS)
-    return test.join(coefs, "station_id").select("station_id", "ts", pred.alias("predicted"))
+    return test.join(coefs, "station_id", "left").join(seasonal, ["month", "hour"], "left").select(
+        "station_id", "ts", F.coalesce(pred, "known", "seasonal").alias("predicted"))
 
 
 def station_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A complete, self-closing element with only quoted attributes.
-ROW_ELEMENT = r"""^\s*<row(\s+[A-Za-z_:][-A-Za-z0-9_:.]*\s*=\s*("[^"<]*"|'[^'<]*'))*\s*/>\s*$"""
+# A complete, self-closing element with only quoted attributes, '&' standing in entities alone.
+ENTITY = r"&(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);"
+VALUE = rf"""(?:"[^"<&]*(?:{ENTITY}[^"<&]*)*"|'[^'<&]*(?:{ENTITY}[^'<&]*)*')"""
+ROW_ELEMENT = rf"""^\s*<row(\s+[A-Za-z_:][-A-Za-z0-9_:.]*\s*=\s*{VALUE})*\s*/>\s*$"""
 INTEGER = r"^-?[0-9]+$"
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 

@@ -120,19 +120,21 @@ def daily_report_stream(spark: SparkSession, data_dir: str, run: StreamRun | Non
 
 
 def windowed_counts(events: DataFrame, ts: str, keys, length: str, slide: str | None = None,
-                    watermark: str = "30 days") -> DataFrame:
+                    watermark: str | None = None) -> DataFrame:
     """Event-time window counts: tumbling (or sliding, with ``slide``) windows per key.
 
-    The watermark bounds the state: windows older than the latest event time
-    minus ``watermark`` are finalised and rows arriving behind them are dropped.
+    Late rows count however late they are; the state has a row per window and key.
+    Only with a ``watermark`` are windows older than the latest event time minus
+    it finalised, and rows arriving behind them dropped.
     """
-    t = F.col(ts).cast("timestamp")
-    win = F.window(t, length, slide) if slide else F.window(t, length)
-    return (events.withColumn("__t", t).withWatermark("__t", watermark)
-            .groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("events")))
+    timed = events.withColumn("__t", F.col(ts).cast("timestamp"))
+    if watermark is not None:
+        timed = timed.withWatermark("__t", watermark)
+    win = F.window("__t", length, slide) if slide else F.window("__t", length)
+    return (timed.groupBy(win.alias("window"), *keys).agg(F.count(F.lit(1)).alias("events")))
 
 
-def vote_windows(spark: SparkSession, data_dir: str, run: StreamRun | None = None, watermark: str = "30 days",
+def vote_windows(spark: SparkSession, data_dir: str, run: StreamRun | None = None, watermark: str | None = None,
                  max_files_per_trigger: int | None = None, folder: bool = False) -> DataFrame:
     """Valid votes per vote type and UTC day, counted in one-day event-time windows of the vote stream."""
     run = run or StreamRun.fresh(spark, "vote-windows")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -24,12 +25,19 @@ from quarry.streaming.runner import StreamRun, table_stream
 SEED = 42
 
 
-def _last_batch(spark: SparkSession, path: str):
+def _last_batch(spark: SparkSession, path: str, before: int | None = None):
+    """The newest batch id and its state, or that of the batches before one: a replayed batch must not build on itself."""
     try:
         df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None, None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, None  # nothing written yet
+    if before is not None:
+        df = df.filter(F.col("batch_id") < before)
     last = df.select(F.max("batch_id")).first()[0]
+    if last is None:
+        return None, None
     return last, df.filter(F.col("batch_id") == last).drop("batch_id")
 
 
@@ -44,8 +52,8 @@ class StreamingKMeans:
     def __init__(self, k: int, dim: int, decay: float, state_path: str, features: str = "features"):
         self.k, self.dim, self.decay, self.path, self.features = k, dim, decay, state_path, features
 
-    def _load(self, spark):
-        _, state = _last_batch(spark, self.path)
+    def _load(self, spark, batch_id):
+        _, state = _last_batch(spark, self.path, batch_id)
         if state is None:
             return None, None
         rows = sorted(state.collect(), key=lambda r: r.cluster)
@@ -54,7 +62,7 @@ class StreamingKMeans:
     def update(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pts = batch.select(vector_to_array(self.features).alias("x")).persist()
-        centres, weights = self._load(spark)
+        centres, weights = self._load(spark, batch_id)
         if centres is None:
             seeds = (pts.select("x", F.xxhash64(F.col("x").cast("string"), F.lit(SEED)).alias("__h")).distinct()
                      .orderBy("__h").limit(self.k).collect())
@@ -175,16 +183,14 @@ def stream_review_partial_fit(spark: SparkSession, data_dir: str, slice_by: str
     learner = StreamingNaiveBayes(f"{run.output}/model", classes=[1, 2, 3, 4, 5])
     state = {"counts": None, "priors": {}}
 
-    def load_state():
-        _, counts = _last_batch(spark, f"{run.output}/model")
-        _, pri = _last_batch(spark, f"{run.output}/priors")
-        if counts is not None and pri is not None:
-            state["counts"] = counts
-            state["priors"] = {r.cls: {"docs": r.docs, "words": r.words} for r in pri.collect()}
-
-    load_state()
+    def load_state(batch_id: int) -> None:
+        _, counts = _last_batch(spark, f"{run.output}/model", batch_id)
+        _, pri = _last_batch(spark, f"{run.output}/priors", batch_id)
+        state["counts"] = counts
+        state["priors"] = {r.cls: {"docs": r.docs, "words": r.words} for r in pri.collect()} if pri is not None else {}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        load_state(batch_id)
         data = batch.select("review_id", "text", F.col("stars").alias("label"),
                             F.year("review_date").alias("period")).persist()
         periods = sorted(r.period for r in data.select("period").distinct().collect())

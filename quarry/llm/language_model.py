@@ -156,6 +156,12 @@ def _train_part(vocabulary: Vocabulary, start: np.ndarray):
     """Gradient steps over a task's texts; gives the change of each weight row times the tokens that changed it."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, squares, seen = start.copy(), np.full(len(start), 1e-2, np.float32), np.zeros(len(start), np.float32)
+
+        def move(row: np.ndarray, change: np.ndarray, times: np.ndarray | int) -> None:
+            squares[row] += np.einsum("ij,ij->i", change, change) / change.shape[1]
+            weights[row] -= change * (0.3 / np.sqrt(squares[row]))[:, None]
+            seen[row] += times
+
         for batch in batches:
             for run in text_slices(batch["text"]):
                 tokens, lengths = text_tokens(run)
@@ -164,13 +170,11 @@ def _train_part(vocabulary: Vocabulary, start: np.ndarray):
                     part, wanted = features[:, i:i + STEP], classes[i:i + STEP]
                     slope = _class_chances(weights, part)
                     slope[np.arange(len(wanted)), wanted] -= 1
-                    for rows in (*part, np.full(len(wanted), len(weights) - 1)):
-                        order = np.argsort(rows, kind="stable")
-                        firsts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-                        row, change = rows[order[firsts]], np.add.reduceat(slope[order], firsts, axis=0)
-                        squares[row] += (change ** 2).mean(axis=1)
-                        weights[row] -= 0.3 * change / np.sqrt(squares[row])[:, None]
-                        seen[row] += np.diff(np.append(firsts, len(order)))
+                    for rows in part:
+                        row, own, times = np.unique(rows, return_inverse=True, return_counts=True)
+                        cells = (own[:, None] * slope.shape[1] + np.arange(slope.shape[1])).ravel()
+                        move(row, np.bincount(cells, slope.ravel(), len(row) * slope.shape[1]).reshape(len(row), -1), times)
+                    move(np.array([len(weights) - 1]), slope.sum(axis=0, keepdims=True), len(wanted))
         yield _packed((weights - start) * seen[:, None], seen)
     return train
 

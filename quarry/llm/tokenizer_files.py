@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+from array import array
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,10 @@ from pyspark.sql import functions as F
 from quarry.llm.unit_ids import UnitEncoder
 from quarry.llm.words import text_slices
 
-JOINED = 2000
+JOINED = 4000
+SPACE = "\u0120"  # how byte-level vocabularies write a space
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\xaa\xb5\xba")  # written in one way only
+STOP = "~"        # one token, which nothing else becomes
 
 
 @functools.cache
@@ -21,28 +27,56 @@ def load_encoder(path: str, keep_spaces: bool) -> UnitEncoder:
     """The encoder of one file.  Special tokens' names in a text are ordinary text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's core is the only one it may use
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    glue = "" if keep_spaces else " "
+    spell, lower = ByteLevel(add_prefix_space=False, use_regex=False), not keep_spaces
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+    stop = None if keep_spaces else tokenizer.encode(STOP, add_special_tokens=False).ids
 
-    def single(units: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+    def found(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def joined(units: list[str]) -> list[bytes]:
-        """One call for many words; tokens are dealt to words by their offsets."""
-        starts = np.cumsum([0, *(len(u) + len(glue) for u in units)])
-        found = tokenizer.encode(glue.join(units), add_special_tokens=False)
-        cuts = 4 * np.searchsorted(np.array([a for a, _ in found.offsets]), starts)
-        ids = np.array(found.ids, "<u4").tobytes()
-        return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+        """One call for many units: each starts with the token that holds its space, or ends at a stop put behind it."""
+        if keep_spaces:
+            ids = found(["".join(units)])[0]
+            starts = np.flatnonzero(opens[ids])
+            ends = np.append(starts[1:], len(ids))
+        else:
+            ids = found([f" {STOP} ".join([*units, ""])])[0]
+            ends = np.flatnonzero(ids == stop)
+            starts = np.concatenate([[0], ends[:-1] + 1])
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True)]
+
+    def encode_others(units: list[str]) -> list[bytes]:
+        plain = [len(u) > 1 and u[0] == " " and not u[1].isspace() for u in units] if keep_spaces else [STOP not in u for u in units]
+        together = list(compress(units, plain))
+        ids = iter([x for i in range(0, len(together), JOINED) for x in joined(together[i:i + JOINED])])
+        rest = iter(found([u for u, p in zip(units, plain, strict=True) if not p]))
+        return [next(ids) if p else next(rest).tobytes() for p in plain]
+
+    letters = {ord(c): spell.pre_tokenize_str(c.lower() if lower else c)[0][0] for c in [" ", *LETTERS]}
+    simple = re.compile(f"({' ' if keep_spaces else ''}[{LETTERS}]+)([.,;:!?]*)").fullmatch
+    merge, tails = tokenizer.model.tokenize, {"": b""}
 
     def encode(units: list[str]) -> list[bytes]:
-        word = [u.split() == [u[1:] if keep_spaces else u] and (u[0] == " " or not keep_spaces) for u in units]
-        words, others = [u for u, w in zip(units, word, strict=True) if w], [u for u, w in zip(units, word, strict=True) if not w]
-        ids = iter([x for i in range(0, len(words), JOINED) for x in joined(words[i:i + JOINED])])
-        rest = iter(single(others))
-        return [next(ids) if w else next(rest) for w in word]
+        """Plain words go straight to the merges; the mark behind one is a token run of its own."""
+        out: list[bytes | None] = []
+        for unit in units:
+            if (parts := simple(unit)) is None:
+                out.append(None)
+                continue
+            word, tail = parts.groups()
+            if tail not in tails:
+                tails[tail] = found([tail])[0].tobytes()
+            out.append(array("I", [t.id for t in merge(word.translate(letters))]).tobytes() + tails[tail])
+        others = [u for u, ids in zip(units, out, strict=True) if ids is None]
+        rest = iter(encode_others(others))
+        return [next(rest) if ids is None else ids for ids in out]
 
     return UnitEncoder(encode, keep_spaces)
 

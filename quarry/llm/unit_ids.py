@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quarry.llm.words import strings
+
 CUT = re.compile(r"(?<=\S) ")
-MAX_UNITS = 3 << 18
+MAX_UNITS = 1 << 18
 MAX_LENGTH = 64
 
 
@@ -30,17 +32,17 @@ class UnitEncoder:
     def __init__(self, encode: Callable[[list[str]], list[bytes]], keep_spaces: bool):
         self.encode, self.space = encode, " " if keep_spaces else ""
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _unit_ids(self, units: list[str]) -> list[bytes]:
-        """Ids of different units; those of moderate length are remembered."""
+        """Ids of different units.  Those of moderate length are remembered until they have not come up for long."""
         if len(self.known) > MAX_UNITS:
-            self.known.clear()
-        found = list(map(self.known.get, units))
+            self.known, self.older = {}, self.known
+        found = [self.known.get(u) or self.older.get(u) for u in units]
         new = [i for i, ids in enumerate(found) if ids is None]
         for i, ids in zip(new, self.encode([self.space + units[i] for i in new]), strict=True):
             found[i] = ids
-            if len(units[i]) <= MAX_LENGTH:
-                self.known[units[i]] = ids
+        self.known.update((u, ids) for u, ids in zip(units, found, strict=True) if len(u) <= MAX_LENGTH)
         return found
 
     def ids(self, texts: pa.Array) -> pa.Array:
@@ -48,11 +50,11 @@ class UnitEncoder:
         if not len(texts):
             return pa.array([], pa.binary())
         texts = pc.fill_null(texts, "")
-        lists = pc.split_pattern(texts, " ")
+        lists = pc.split_pattern(texts, " ") if self.space else pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         rows = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))])
-        units = coded.dictionary.to_pylist()
+        units = strings(coded.dictionary)
         ids = self._unit_ids(units)
         loose = np.zeros(len(texts), bool)
         if self.space:

@@ -32,6 +32,11 @@ def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]
         start = end
 
 
+def strings(values: pa.Array) -> list[str]:
+    """A string column without nulls as a list, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def word_table(texts: pa.Array) -> WordTable:
     """Split at ASCII white space; a null text has no words."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.staged import staged
-from quarry.llm.words import text_slices, word_table
+from quarry.llm.words import strings, text_slices, word_table
 from quarry.sources.tables import read_table
 
 BLOCK = 512
@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """
     for run in text_slices(texts):
         table = word_table(pc.ascii_lower(pc.fill_null(run, "")))
-        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in table.uniques.to_pylist()], np.uint64)[table.codes]
+        hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in strings(table.uniques)], np.uint64)[table.codes]
         ends = np.cumsum(table.counts)
         for start, end in zip((ends - table.counts).tolist(), ends.tolist(), strict=True):
             own, width = hashes[start:end], min(words, end - start)

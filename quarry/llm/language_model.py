@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.staged import staged
-from quarry.llm.words import text_slices, word_table
+from quarry.llm.words import strings, text_slices, word_table
 from quarry.sources.tables import read_table
 
 END = 1                # stands for a text's end among word hashes
@@ -59,7 +59,7 @@ class Vocabulary:
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of some texts, each text followed by its end, and the number of tokens per text."""
     table = word_table(pc.ascii_lower(pc.fill_null(texts, "")))
-    words = np.array([xxhash.xxh3_64_intdigest(w) for w in table.uniques.to_pylist()], np.uint64)[table.codes]
+    words = np.array([xxhash.xxh3_64_intdigest(w) for w in strings(table.uniques)], np.uint64)[table.codes]
     return np.insert(words, np.cumsum(table.counts), np.uint64(END)), table.counts + 1
 
 

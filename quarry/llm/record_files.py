@@ -14,7 +14,7 @@ import os
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokenizer_files import token_ids
+from quarry.llm.tokenizer_files import id_encoder
+from quarry.llm.words import text_slices
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -55,8 +56,12 @@ def unframe(record: bytes) -> np.ndarray:
     return np.frombuffer(payload, f"<u{payload[0]}", offset=1).astype("<u4")
 
 
-def write_sequences(sequences: DataFrame, folder: str) -> DataFrame:
-    """Write ``ids`` (binary, 32-bit) in ascending ``doc_id`` order under ``folder``; return the index, also kept there.
+def write_sequences(sequences: DataFrame, folder: str, column: str = "ids",
+                    encode: Callable[[pa.Array], pa.Array] | None = None) -> DataFrame:
+    """Write ids (binary, 32-bit) in the rows' order under ``folder``; return the index, also kept there.
+
+    With ``encode`` the column holds what that function turns into ids.  It runs
+    in the process that writes, so ids need no second one and no way through the JVM.
 
     Every attempt of a task writes a file of its own and only the index names
     files, so a task that is run again leaves no wrong record.
@@ -69,7 +74,7 @@ def write_sequences(sequences: DataFrame, folder: str) -> DataFrame:
         with store.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
                 sizes, counts = [], []
-                for ids in batch["ids"]:
+                for ids in (i for run in text_slices(batch[column]) for i in (encode(run) if encode else run)):
                     sequence = np.frombuffer(ids.as_py(), "<u4")
                     record = frame(sequence)
                     out.write(record)
@@ -83,7 +88,7 @@ def write_sequences(sequences: DataFrame, folder: str) -> DataFrame:
                 if sizes:
                     offset, start = int(ends[-1]), int(totals[-1])
 
-    sequences.select("doc_id", "ids").mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    sequences.select("doc_id", column).mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return read_index(sequences.sparkSession, folder)
 
 
@@ -128,6 +133,6 @@ def document_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     folder = scratch_path(spark, "records")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_sequences(ordered.select("doc_id", token_ids(path, True, 0)("text").alias("ids")), folder)
+    write_sequences(ordered, folder, "text", id_encoder(path, True, 0))
     index = read_index(spark, folder).repartition("file").sortWithinPartitions("file", "offset")
     return read_sequences(index, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -11,6 +11,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from quarry.llm.unit_ids import UnitEncoder
@@ -81,18 +82,25 @@ def load_encoder(path: str, keep_spaces: bool) -> UnitEncoder:
     return UnitEncoder(encode, keep_spaces)
 
 
-def token_ids(path: str, keep_spaces: bool, end_id: int) -> Callable:
-    """A column function from text to ids with ``end_id`` behind them, as a binary of little-endian unsigned 32-bit integers.
+def id_encoder(path: str, keep_spaces: bool, end_id: int) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to ids with ``end_id`` behind them, as a binary of little-endian unsigned 32-bit integers.
 
     A null or empty text has the end id alone.
     """
     end = pa.scalar(np.array([end_id], "<u4").tobytes(), pa.binary())
 
-    @F.arrow_udf("binary")
-    def encode_text(texts: pa.Array) -> pa.Array:
-        import pyarrow.compute as pc
-
+    def encode(texts: pa.Array) -> pa.Array:
         encoder = load_encoder(path, keep_spaces)
         runs = [pc.binary_join_element_wise(encoder.ids(run), end, pa.scalar(b"", pa.binary())) for run in text_slices(texts)]
         return pa.concat_arrays(runs or [pa.array([], pa.binary())])
+    return encode
+
+
+def token_ids(path: str, keep_spaces: bool, end_id: int) -> Callable:
+    """The same as a column function."""
+    encode = id_encoder(path, keep_spaces, end_id)
+
+    @F.arrow_udf("binary")
+    def encode_text(texts: pa.Array) -> pa.Array:
+        return encode(texts)
     return encode_text

@@ -261,3 +261,29 @@ def online_changepoints(df: DataFrame, keys: Sequence[str], order: str, value: s
         return out.astype({"run_length": "int64"})
 
     return df.select(*keys, order, value).groupBy(*keys).applyInPandas(follow, schema)
+
+
+COUNT_ANOMALIES = "date date, posts long, expected double, residual double, z double, recent_z double, unusual boolean"
+
+
+def daily_count_anomalies(days: pd.DataFrame) -> pd.DataFrame:
+    """Compare daily ``posts`` with a fitted trend and seasons, and with the weighted level of the days before.
+
+    The fit has a quadratic trend, a level per weekday and four yearly waves.  Weights
+    of earlier days halve every 50 days.  Scores are null where nothing varies.
+    """
+    days = days.sort_values("date", ignore_index=True)
+    d = np.arange(len(days))
+    trend = d / max(len(days) - 1, 1)
+    weekday = pd.to_datetime(days["date"]).dt.dayofweek.to_numpy()[:, None] == np.arange(7)
+    turns = 2 * np.pi * d[:, None] * np.array([1, 2, 8, 12]) / 365
+    terms = np.column_stack([np.ones(len(days)), trend, trend ** 2, weekday, np.sin(turns), np.cos(turns)])
+    days["expected"] = terms @ np.linalg.lstsq(terms, days["posts"].to_numpy(float), rcond=None)[0]
+    residual = days["posts"] - days["expected"]
+    days["residual"] = residual = residual.where(residual.abs() >= 1e-6, 0.0)
+    earlier = residual.ewm(halflife=50)
+    varied = lambda deviation: deviation if deviation > 1e-9 else np.nan
+    days["z"] = residual / varied(residual.std())
+    days["recent_z"] = (residual - earlier.mean().shift()) / earlier.std().shift().map(varied)
+    days["unusual"] = (days["z"] > 2) | (days["z"] < -3.5)
+    return days

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import HREF, QUOTES, html_links, html_to_text, sentences, tag_list
 from quarry.operators.ordered import approx_quantiles, equal_width_histogram, exact_quantiles, fraction_below
-from quarry.operators.relational import describe
+from quarry.operators.relational import describe, top_k_per_group
+from quarry.operators.timeseries import COUNT_ANOMALIES, daily_count_anomalies
 from quarry.sources import xml_rows
 from quarry.sources.tables import read_table
 
@@ -482,3 +483,87 @@ def answer_delay_by_tag(spark: SparkSession, data_dir: str, min_pairs: int = 20,
                                    F.percentile_approx("hours", 0.5, accuracy).alias("median_hours"),
                                    F.avg(((F.col("hours") >= 0) & (F.col("hours") < 3)).cast("double")).alias("quick_share"))
     return out.filter(F.col("pairs") >= min_pairs)
+
+
+def most_voted_posts(spark: SparkSession, data_dir: str, first_day: str = "2016-01-01", last_day: str = "2016-12-31",
+                     k: int = 100) -> DataFrame:
+    """The ``k`` posts with the most votes in a range of days, beside the figures of all posts voted on in it."""
+    day = F.to_date("creation_date")
+    per_post = (votes(spark, data_dir).filter(day.between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+                .groupBy("post_id").agg(F.count(F.lit(1)).alias("votes")))
+    overall = per_post.select(F.struct(
+        F.count(F.lit(1)).alias("posts"), F.avg("votes").alias("mean"), F.percentile("votes", 0.5).alias("median"),
+        F.stddev_samp("votes").alias("stddev"))).scalar()
+    top = per_post.orderBy(F.col("votes").desc(), "post_id").limit(k)
+    return top.withColumn("all", overall).select("post_id", "votes", "all.*")
+
+
+MOST_VOTED_POSTS_SQL = "WITH " + _VOTE_PARSE_SQL + """,
+per AS (SELECT post_id, count(*) AS votes FROM valid
+        WHERE CAST(creation_date AS DATE) BETWEEN DATE '2016-01-01' AND DATE '2016-12-31' GROUP BY 1),
+overall AS (SELECT count(*) AS posts, avg(votes) AS mean, median(votes) AS median, stddev_samp(votes) AS stddev FROM per)
+SELECT post_id, votes, posts, mean, median, stddev FROM per, overall ORDER BY votes DESC, post_id LIMIT 100
+"""
+
+
+def tag_cooccurrence_lift(spark: SparkSession, data_dir: str, min_questions: int = 5, min_lift: int = 2) -> DataFrame:
+    """Pairs of tags that share at least ``min_lift`` times the questions that their frequencies let expect."""
+    q = posts(spark, data_dir, "post_type_id", "tags").filter(
+        (F.col("post_type_id") == QUESTION) & F.col("tags").isNotNull()).select(F.array_distinct(tag_list("tags")).alias("tags"))
+    n = q.select(F.count(F.lit(1))).scalar()
+    single = q.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    # A question has a handful of tags, so its pairs are few.
+    pairs = (q.select("tags", F.explode("tags").alias("tag_a"))
+             .select("tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("questions")).filter(F.col("questions") >= min_questions))
+    both = (pairs.join(single.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+            .join(single.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b").withColumn("n", n))
+    product = F.col("n_a") * F.col("n_b")
+    # Whole numbers are compared, so a lift of exactly the threshold is never lost to rounding.
+    return both.filter(F.col("questions") * F.col("n") >= min_lift * product).select(
+        "tag_a", "tag_b", "questions", (product / F.col("n")).alias("expected"),
+        (F.col("questions") * F.col("n") / product).alias("lift"))
+
+
+_QUESTION_TAGS = "t AS (SELECT DISTINCT id, unnest(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS tag FROM dp WHERE post_type_id = 1)"
+
+TAG_COOCCURRENCE_LIFT_SQL = "WITH " + _DISTINCT_POSTS + ", " + _QUESTION_TAGS + """,
+total AS (SELECT count(*) AS n FROM dp WHERE post_type_id = 1 AND tags IS NOT NULL),
+s AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions
+      FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT tag_a, tag_b, questions, a.n * b.n / total.n AS expected, questions * total.n / (a.n * b.n) AS lift
+FROM p JOIN s a ON a.tag = tag_a JOIN s b ON b.tag = tag_b, total WHERE questions * total.n >= 2 * a.n * b.n
+"""
+
+
+def tag_experts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each tag, the ``k`` users whose answers to its questions earned the highest total score."""
+    p = posts(spark, data_dir, "post_type_id", "parent_id", "owner_user_id", "score", "tags")
+    # Answers are summed per question and owner before the join, so a question with very many is few rows.
+    answers = (p.filter((F.col("post_type_id") == ANSWER) & F.col("owner_user_id").isNotNull() & F.col("parent_id").isNotNull())
+               .groupBy("parent_id", "owner_user_id").agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("score")))
+    tags = p.filter(F.col("post_type_id") == QUESTION).select(
+        F.col("id").alias("parent_id"), F.explode(F.array_distinct(tag_list("tags"))).alias("tag"))
+    per_user = answers.join(tags, "parent_id").groupBy("tag", F.col("owner_user_id").alias("user_id")).agg(
+        F.sum("n").alias("answers"), F.sum("score").alias("total_score"))
+    ranked = top_k_per_group(per_user, ["tag"], [F.col("total_score").desc(), F.col("user_id")], k)
+    return ranked.select("tag", F.col("rank").cast("int"), "user_id", "answers", "total_score")
+
+
+TAG_EXPERTS_SQL = "WITH " + _DISTINCT_POSTS + ", " + _QUESTION_TAGS + """,
+s AS (SELECT tag, owner_user_id AS user_id, count(*) AS answers, CAST(sum(score) AS BIGINT) AS total_score
+      FROM dp JOIN t ON t.id = dp.parent_id WHERE post_type_id = 2 AND owner_user_id IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY total_score DESC, user_id) AS rank FROM s)
+SELECT tag, CAST(rank AS INTEGER) AS rank, user_id, answers, total_score FROM r WHERE rank <= 10
+"""
+
+
+def post_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose number of posts departs from the trend and seasons of the site, and from its recent level."""
+    per_day = posts(spark, data_dir, "creation_date").groupBy(F.to_date("creation_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("posts"))
+    days = per_day.agg(F.min("date").alias("a"), F.max("date").alias("b")).select(F.explode(F.sequence("a", "b")).alias("date"))
+    counts = days.join(per_day, "date", "left").select("date", F.coalesce("posts", F.lit(0)).alias("posts"))
+    # One row per calendar day, whatever the number of posts: a single task fits them.
+    return counts.groupBy().applyInPandas(daily_count_anomalies, COUNT_ANOMALIES)

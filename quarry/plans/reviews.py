@@ -223,3 +223,20 @@ SELECT first, second, c12 / ((a.c + 90) * (b.c + 90)) AS score, reviews
 FROM pc JOIN wc a ON a.w = pc.first JOIN wc b ON b.w = pc.second
 ORDER BY score DESC, first, second LIMIT 100
 """
+
+
+def reviewer_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each reviewer's stars lie from the smoothed ratings of the businesses they reviewed."""
+    r = reviews(spark, data_dir, "business_id", "user_id", "stars")
+    rated = r.join(bayesian_rating(spark, data_dir).select("business_id", "rating"), "business_id")
+    off = F.col("stars") - F.col("rating")
+    settled = lambda value: F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+    return rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("reviews"), settled(F.avg(off)).alias("mean_deviation"),
+                                        settled(F.sqrt(F.avg(off * off))).alias("rms_deviation"))
+
+
+REVIEWER_CONSISTENCY_SQL = "WITH " + _DISTINCT_REVIEWS + """,
+b AS (SELECT business_id, (sum(stars) + 15.0) / (count(*) + 5) AS rating FROM dr GROUP BY 1)
+SELECT user_id, count(*) AS reviews, avg(stars - rating) AS mean_deviation, sqrt(avg((stars - rating) ^ 2)) AS rms_deviation
+FROM dr JOIN b USING (business_id) GROUP BY user_id
+"""

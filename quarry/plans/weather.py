@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import timeseries as ts_ops
+from quarry.operators.ml import principal_components
 from quarry.operators.relational import unpivot_non_missing
 from quarry.sources.tables import read_table
 
@@ -427,3 +428,12 @@ n AS (SELECT station_id, ts, lead(ts) OVER (PARTITION BY station_id ORDER BY ts)
 SELECT station_id, ts + INTERVAL 1 HOUR AS gap_start, CAST((epoch(nx) - epoch(ts)) / 3600 - 1 AS BIGINT) AS gap_hours
 FROM n WHERE nx IS NOT NULL AND epoch(nx) - epoch(ts) > 3600
 """
+
+
+def weather_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures of the station reports vary together: principal components of the standardised measures."""
+    measures = ["temp", "dew_temp", "pressure", "wind_speed"]
+    obs = read_table(spark, data_dir, "weather_obs").filter(F.col("temp") > -500)
+    for measure in measures[1:]:
+        obs = obs.filter(F.col(measure) != -9999)
+    return principal_components(obs, measures)

@@ -54,7 +54,7 @@ def load_encoder(path: str, keep_spaces: bool) -> UnitEncoder:
         return [data[a:b] for a, b in zip((4 * starts).tolist(), (4 * ends).tolist(), strict=True)]
 
     def encode_others(units: list[str]) -> list[bytes]:
-        plain = [len(u) > 1 and u[0] == " " and not u[1].isspace() for u in units] if keep_spaces else [STOP not in u for u in units]
+        plain = [len(u) > 1 and u.rfind(" ") == 0 and not u[1].isspace() for u in units] if keep_spaces else [STOP not in u for u in units]
         together = list(compress(units, plain))
         ids = iter([x for i in range(0, len(together), JOINED) for x in joined(together[i:i + JOINED])])
         rest = iter(found([u for u, p in zip(units, plain, strict=True) if not p]))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_path
 
 DEFAULT_BUCKETS = 64
 
@@ -195,3 +195,20 @@ def rank_within_groups(df: DataFrame, group: str, value: str, tie: str, rank_col
     # Null groups form a group of their own, so the group key is matched null-safely.
     ranked = numbered.join(offsets, (F.col("__p") == F.col("__op")) & F.col(group).eqNullSafe(F.col("__og")))
     return ranked.select(*df.columns, (F.col("__off") + F.col("__local")).cast("int").alias(rank_col))
+
+
+def number_keys(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Each different ``key`` with its own integer, from 0 without gaps.
+
+    The keys are written once with the place of each inside its partition, so
+    every later read sees the same numbers; a table with one row per partition
+    gives the number at which each partition starts.
+    """
+    path = scratch_path(df.sparkSession, "numbered-keys")
+    df.select(key).distinct().withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("__p", F.shiftright("__row", 33))
+    earlier = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("__p").agg(F.count(F.lit(1)).alias("__n")).select(
+        "__p", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"))
+    place = F.col("__row").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(starts), "__p").select(key, (F.col("__start") + place).cast("int").alias(name))

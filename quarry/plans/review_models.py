@@ -24,6 +24,7 @@ from quarry.functions.distributions import t_p_value
 from quarry.functions.text import LETTERS_APOSTROPHE
 from quarry.operators import ml
 from quarry.operators.features import flatten_json_features, to_sparse_vectors
+from quarry.operators.ordered import number_keys
 from quarry.plans.reviews import businesses, city_model_predictions, reviews
 from quarry.session import scratch_path
 
@@ -284,21 +285,20 @@ def user_recommendations(spark: SparkSession, data_dir: str, k: int = 10, rank:
     mu, users, items = baseline_biases(ratings)
     resid = (ratings.join(users, "user_id").join(items, "business_id")
              .select("user_id", "business_id", (F.col("rating") - mu - F.col("b_u") - F.col("b_i")).alias("r")))
-    uidx = ratings.select("user_id").distinct().withColumn("uid", F.xxhash64("user_id"))
-    iidx = ratings.select("business_id").distinct().withColumn("iid", F.xxhash64("business_id"))
-    # ALS needs integer ids: fold the 64-bit hashes into int range; collisions only merge factors.
-    fold = lambda c: (F.pmod(F.col(c), F.lit(2147483647))).cast("int")
-    data = resid.join(uidx, "user_id").join(iidx, "business_id").select(fold("uid").alias("u"), fold("iid").alias("i"), "r")
+    # ALS needs integer ids; each reviewer and business has its own, so none share factors.
+    uidx = number_keys(ratings, "user_id", "u")
+    iidx = number_keys(ratings, "business_id", "i")
+    data = resid.join(uidx, "user_id").join(iidx, "business_id").select("u", "i", "r")
     als = ALS(userCol="u", itemCol="i", ratingCol="r", rank=rank, regParam=0.1, maxIter=10, seed=SEED,
               coldStartStrategy="nan", nonnegative=False)
     model = als.fit(data)
     uf = model.userFactors.select(F.col("id").alias("u"), F.col("features").alias("uf"))
     itf = model.itemFactors.select(F.col("id").alias("i"), F.col("features").alias("vf"))
-    user_side = (uidx.select("user_id", fold("uid").alias("u")).join(users, "user_id", "left").join(uf, "u", "left")
+    user_side = (uidx.join(users, "user_id", "left").join(uf, "u", "left")
                  .select("user_id", F.coalesce("b_u", F.lit(0.0)).alias("b_u"), "uf"))
     seen = ratings.groupBy("user_id").agg(F.collect_set("business_id").alias("seen"))
     user_side = user_side.join(seen, "user_id", "left")
-    item_side = (iidx.select("business_id", fold("iid").alias("i")).join(items, "business_id", "left")
+    item_side = (iidx.join(items, "business_id", "left")
                  .join(itf, "i", "left").select("business_id", F.coalesce("b_i", F.lit(0.0)).alias("b_i"), "vf"))
     n_items = item_side.count()
     chunks = max(1, math.ceil(n_items / max_broadcast_items))

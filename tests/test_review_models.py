@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import review_models as m
 from tests.oracle import assert_matches_sql, duck
@@ -79,3 +80,19 @@ def test_recommendations_exclude_reviewed(spark, sf):
     assert np.isfinite(got.predicted).all()
     nb = m.neighbor_recommendations(spark, sf).toPandas()
     assert len(nb.merge(seen, on=["user_id", "business_id"])) == 0
+
+
+def test_each_reviewer_has_own_factors(spark, tmp_path):
+    # Two made-up reviewers whose hashes agree in 31 bits, with opposite tastes.
+    ids = spark.range(400_000).select(F.concat(F.lit("u"), "id").alias("u"))
+    alike = (ids.groupBy(F.pmod(F.xxhash64("u"), F.lit(2147483647))).agg(F.sort_array(F.collect_list("u")).alias("u"))
+             .filter(F.size("u") > 1).orderBy("u").first().u[:2])
+    rows = [(f"v{n}", f"b{b}", 5.0 if b % 2 == n % 2 else 1.0) for n in range(20) for b in range(20)]
+    rows += [(user, f"b{b}", 5.0 if b % 2 == n else 1.0) for n, user in enumerate(alike) for b in range(10)]
+    spark.createDataFrame([(f"r{i}", *r) for i, r in enumerate(rows)], "review_id string, user_id string, business_id string, stars double"
+                          ).write.parquet(str(tmp_path / "reviews.parquet"))
+    got = m.user_recommendations(spark, str(tmp_path)).toPandas().pivot(index="business_id", columns="user_id", values="predicted")
+    even = [f"b{b}" for b in range(10, 20, 2)]
+    odd = [f"b{b}" for b in range(11, 20, 2)]
+    first, second = got[alike[0]], got[alike[1]]
+    assert first[even].min() > first[odd].max() + 1 and second[odd].min() > second[even].max() + 1

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Word2Vec
+from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ALNUM, html_to_text, tag_list, tokens
+from quarry.operators.ml import fit_counts
 from quarry.plans.qa_site import QUESTION, posts
+from quarry.session import scratch_path
 
 SEED = 42
 TAG_DIM = 100
@@ -67,15 +71,15 @@ def _question_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_classifier(spark: SparkSession, data_dir: str, n_tags: int = 100, split: str = SPLIT_DATE,
-                   reg: float = 0.01, max_iter: int = 15, min_df: float = 3.0, vocab: int = 1 << 14,
-                   parallelism: int = 8, rows_per_partition: int = 200_000) -> DataFrame:
+                   reg: float = 0.01, max_iter: int = 15, parallelism: int = 8, rows_per_partition: int = 200_000) -> DataFrame:
     """One binary logistic model per common tag, trained on earlier questions, scored on later ones.
 
-    Word-count features are computed once, sized into partitions of about
+    Counts of every word are computed once, sized into partitions of about
     ``rows_per_partition`` rows and cached; the per-tag fits then run as
-    concurrent Spark jobs over that cache.  The fitted coefficients form a
-    model-sized ``(tag, word, coef)`` table that scores every test question
-    in one sparse join, giving ``p_absent`` for each (tag, test question).
+    concurrent Spark jobs over that cache.  Each fit writes its coefficients,
+    so only the models being fitted are in memory.  They form a model-sized
+    ``(tag, word, coef)`` table that scores every test question in one sparse
+    join, giving ``p_absent`` for each (tag, test question).
     """
     qs = _question_text(spark, data_dir).persist()
     top = (qs.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
@@ -86,26 +90,30 @@ def tag_classifier(spark: SparkSession, data_dir: str, n_tags: int = 100, split:
         return spark.createDataFrame([], "tag string, post_id bigint, p_absent double")
     cut = F.lit(split).cast("timestamp_ntz")
     train_q = qs.filter(F.col("creation_date") < cut)
-    cv = CountVectorizer(inputCol="words", outputCol="features", minDF=min_df, vocabSize=vocab).fit(train_q)
+    cv = fit_counts(train_q, "words", "features")
+    words = pa.array(cv.stages[0].vocabulary, pa.string())
+    path = scratch_path(spark, "tag-models")
     n_train = train_q.count()
     parts = max(1, -(-n_train // rows_per_partition))
     train = cv.transform(train_q).select("tags", "features").repartition(parts).persist()
     train.count()
 
-    def fit(tag):
+    def fit(numbered):
+        number, tag = numbered
         labelled = train.withColumn("label", F.array_contains("tags", tag).cast("double"))
         lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg, tol=1e-4)
         model = lr.fit(labelled)
-        return tag, float(model.intercept), model.coefficients.toArray()
+        coefs = model.coefficients.toArray()
+        used = np.flatnonzero(coefs)
+        table = pa.table({"tag": pa.array([tag] * len(used), pa.string()), "word": words.take(pa.array(used)), "coef": coefs[used]})
+        spark.createDataFrame(table).coalesce(1).write.parquet(f"{path}/{number}")
+        return tag, float(model.intercept)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        fitted = list(pool.map(fit, tags))
+        fitted = list(pool.map(fit, enumerate(tags)))
     train.unpersist()
-    words = cv.vocabulary
-    # Coefficients keyed by word: a model-sized table (tags × vocabulary at most).
-    coef_rows = [(t, words[i], float(c)) for t, _, w in fitted for i, c in enumerate(w) if c != 0.0]
-    coefs = spark.createDataFrame(coef_rows, "tag string, word string, coef double")
-    intercepts = spark.createDataFrame([(t, b) for t, b, _ in fitted], "tag string, intercept double")
+    coefs = spark.read.schema("tag string, word string, coef double").parquet(*[f"{path}/{i}" for i in range(len(tags))])
+    intercepts = spark.createDataFrame(fitted, "tag string, intercept double")
     test_q = qs.filter(F.col("creation_date") >= cut)
     counts = (test_q.select("post_id", F.explode("words").alias("word"))
               .groupBy("post_id", "word").agg(F.count(F.lit(1)).alias("n")))

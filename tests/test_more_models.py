@@ -30,6 +30,17 @@ def test_tag_classifier_shape(spark, sf):
     assert not got.duplicated(["tag", "post_id"]).any()
 
 
+def test_tag_classifier_uses_rare_words(spark, tmp_path):
+    # Made-up questions: "kriging" stands in two training questions only, both tagged with it.
+    train = [(i, 1, f"<t{i % 2}>", f"<p>how to fit model {i % 7}</p>", "2015-05-05") for i in range(40)]
+    train += [(i, 1, "<spatial>", "<p>how to fit kriging</p>", "2015-06-06") for i in (40, 41)]
+    test = [(50, 1, "<spatial>", "<p>how to fit kriging</p>", "2016-02-02"), (51, 1, "<t0>", "<p>how to fit</p>", "2016-02-02")]
+    rows = spark.createDataFrame(train + test, "id long, post_type_id int, tags string, body string, d string")
+    rows.selectExpr("id", "post_type_id", "tags", "body", "cast(d as timestamp_ntz) creation_date").write.parquet(str(tmp_path / "posts.parquet"))
+    got = qa_models.tag_classifier(spark, str(tmp_path)).toPandas().set_index(["tag", "post_id"]).p_absent
+    assert len(got) == 6 and got["spatial", 50] < 0.5 < got["spatial", 51]
+
+
 def test_isolation_forest_flags_planted_outlier(spark):
     # Made-up points: a tight cloud and one far-away point.
     rng = np.random.default_rng(1)

@@ -1,11 +1,15 @@
 """Log-probabilities of texts under a hashed maximum-entropy model.
 
 The next word's class is predicted by a softmax over hashed features: the word
-before, the pair before, and the word before that alone (a skip).  Within its
-class a word has its share of the class's training count.  Common words are
-classed by the words that precede them; all rarer words form one class, the end
-of a text another.  Weights are trained by gradient steps in every task and
-averaged between rounds.  All training texts take part in counts and training.
+before and the word before that alone (a skip).  Weights are trained by gradient
+steps in every task and averaged between rounds.  The pair before is a feature
+of its own for every different pair: as a token has one pair, its best weights
+follow from the classes counted after it, with the softmax as prior.  These
+counts are a table that grows with the corpus and is joined, never sent whole.
+Within its class a word has its share of the class's training count.  Common
+words are classed by the words that precede them; all rarer words form one
+class, the end of a text another.  Classed words, classes and hashed rows grow
+with the different words.  All training texts take part in counts and training.
 """
 
 from __future__ import annotations
@@ -26,12 +30,11 @@ from quarry.llm.words import strings, text_slices, word_table
 from quarry.sources.tables import read_table
 
 END = 1                # stands for a text's end among word hashes
-LISTED = 1 << 17       # words whose counts every task knows
-CLASSED = 1 << 14      # words with a class of their context
+LISTED = 1 << 17       # words whose counts every task knows, or all classed words if more
 CONTEXTS = 64          # preceding words that tell classes apart
-CLASSES = 48           # besides the end (0) and all rarer words (1)
-BUCKETS = 1 << 13      # per kind of feature
+PRIOR = 5.0            # tokens that the softmax counts for beside those seen after a pair
 STEP = 1024            # tokens per gradient step
+BLOCK = 1024           # rows of weights summed together
 ROUNDS = 2
 
 
@@ -44,6 +47,16 @@ class Vocabulary:
     tokens: int
     different: int
 
+    @property
+    def groups(self) -> int:
+        """Classes of classed words, besides the end (0) and all rarer words (1)."""
+        return max(48, 3 * self.different.bit_length())
+
+    @property
+    def buckets(self) -> int:
+        """Rows of weights per kind of hashed feature."""
+        return max(1 << 13, 1 << (self.different // 64).bit_length())
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Each word's place in the list, or -1."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -51,7 +64,7 @@ class Vocabulary:
 
     def class_totals(self) -> np.ndarray:
         """Training tokens per class; those not listed belong to the rare class."""
-        totals = np.bincount(self.classes, self.counts, minlength=CLASSES + 2)
+        totals = np.bincount(self.classes, self.counts, minlength=self.groups + 2)
         totals[1] += self.tokens - self.counts.sum()
         return totals
 
@@ -76,16 +89,20 @@ def _before(tokens: np.ndarray, lengths: np.ndarray, back: int) -> np.ndarray:
     return np.where(place >= back, np.concatenate([np.zeros(back, np.uint64), tokens[:-back]])[:len(tokens)], np.uint64(0))
 
 
-def _features(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Three rows of the weight table per token."""
+def _pairs(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the two tokens before each."""
     one, two = _before(tokens, lengths, 1), _before(tokens, lengths, 2)
-    keys = [one, (one ^ (two >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15) + two, two]
-    return np.stack([(k * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(51)).astype(np.int64) % BUCKETS + i * BUCKETS
-                     for i, k in enumerate(keys)])
+    return (one ^ (two >> np.uint64(7))) * np.uint64(0x9E3779B97F4A7C15) + two
+
+
+def _features(tokens: np.ndarray, lengths: np.ndarray, buckets: int) -> np.ndarray:
+    """Two rows of the weight table per token."""
+    return np.stack([(_before(tokens, lengths, back) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(24)).astype(np.int64) % buckets
+                     + (back - 1) * buckets for back in (1, 2)])
 
 
 def _class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    logits = weights[-1] + weights[features[0]] + weights[features[1]] + weights[features[2]]
+    logits = weights[-1] + weights[features[0]] + weights[features[1]]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     return logits / logits.sum(axis=1, keepdims=True)
@@ -99,25 +116,23 @@ def _classes_of(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray,
 def _context_counts(vocabulary: Vocabulary, classed: np.ndarray, contexts: np.ndarray):
     """How often each word to be classed follows each of the commonest words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(classed) * CONTEXTS, np.int64)
+        number, context = np.full(len(vocabulary.hashes) + 1, -1), np.full(len(vocabulary.hashes) + 1, -1)
+        number[classed], context[contexts] = np.arange(len(classed)), np.arange(len(contexts))
         for batch in batches:
             for run in text_slices(batch["text"]):
                 tokens, lengths = text_tokens(run)
                 word, before = vocabulary.find(tokens), vocabulary.find(_before(tokens, lengths, 1))
-                number, context = np.full(len(vocabulary.hashes) + 1, -1), np.full(len(vocabulary.hashes) + 1, -1)
-                number[classed], context[contexts] = np.arange(len(classed)), np.arange(len(contexts))
                 word, before = number[word], context[before]
                 both = (word >= 0) & (before >= 0)
-                total += np.bincount(word[both] * CONTEXTS + before[both], minlength=len(total))
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
+                cells, n = np.unique(word[both] * CONTEXTS + before[both], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
     return count
 
 
-def _cluster(profiles: np.ndarray, rounds: int = 15) -> np.ndarray:
+def _cluster(profiles: np.ndarray, groups: int, rounds: int = 15) -> np.ndarray:
     """k-means over normalised rows, the first centres being spread over the rows."""
     rows = np.sqrt(profiles / np.maximum(profiles.sum(axis=1, keepdims=True), 1))
-    centres = rows[np.linspace(0, len(rows) - 1, min(CLASSES, len(rows))).astype(int)]
+    centres = rows[np.linspace(0, len(rows) - 1, min(groups, len(rows))).astype(int)]
     for _ in range(rounds):
         nearest = (rows @ centres.T - 0.5 * (centres ** 2).sum(axis=1)).argmax(axis=1)
         for k in range(len(centres)):
@@ -129,7 +144,8 @@ def _cluster(profiles: np.ndarray, rounds: int = 15) -> np.ndarray:
 def fit_vocabulary(texts: DataFrame, counts: DataFrame) -> Vocabulary:
     """List the commonest words and class them by what precedes them."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    sizes, room, least = counts.groupBy("n").count().orderBy(F.desc("n")), LISTED, 1
+    n_classed = max(1 << 14, total.v // 8)
+    sizes, room, least = counts.groupBy("n").count().orderBy(F.desc("n")), max(LISTED, n_classed), 1
     for row in sizes.toLocalIterator():  # counts above which the words still fit the list
         room -= row["count"]
         if room < 0:
@@ -141,13 +157,13 @@ def fit_vocabulary(texts: DataFrame, counts: DataFrame) -> Vocabulary:
     order = np.argsort(hashes)
     vocabulary = Vocabulary(hashes[order], amounts[order], np.ones(len(hashes), np.int64), total.n, total.v)
     common = np.argsort(-vocabulary.counts, kind="stable")
-    classed = common[vocabulary.hashes[common] != END][:CLASSED]
+    classed = common[vocabulary.hashes[common] != END][:n_classed]
     if len(classed):
         cells = (texts.mapInArrow(_context_counts(vocabulary, classed, common[:CONTEXTS]), "cell long, n long")
                  .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
         profiles = np.zeros(len(classed) * CONTEXTS, np.float32)
         profiles[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-        vocabulary.classes[classed] = 2 + _cluster(profiles.reshape(-1, CONTEXTS))
+        vocabulary.classes[classed] = 2 + _cluster(profiles.reshape(-1, CONTEXTS), vocabulary.groups)
     vocabulary.classes[vocabulary.hashes == END] = 0
     return vocabulary
 
@@ -165,7 +181,7 @@ def _train_part(vocabulary: Vocabulary, start: np.ndarray):
         for batch in batches:
             for run in text_slices(batch["text"]):
                 tokens, lengths = text_tokens(run)
-                features, classes = _features(tokens, lengths), _classes_of(vocabulary, tokens)[1]
+                features, classes = _features(tokens, lengths, vocabulary.buckets), _classes_of(vocabulary, tokens)[1]
                 for i in range(0, len(tokens), STEP):
                     part, wanted = features[:, i:i + STEP], classes[i:i + STEP]
                     slope = _class_chances(weights, part)
@@ -175,46 +191,79 @@ def _train_part(vocabulary: Vocabulary, start: np.ndarray):
                         cells = (own[:, None] * slope.shape[1] + np.arange(slope.shape[1])).ravel()
                         move(row, np.bincount(cells, slope.ravel(), len(row) * slope.shape[1]).reshape(len(row), -1), times)
                     move(np.array([len(weights) - 1]), slope.sum(axis=0, keepdims=True), len(wanted))
-        yield _packed((weights - start) * seen[:, None], seen)
+        for block in range(0, len(start), BLOCK):
+            part = slice(block, block + BLOCK)
+            if seen[part].any():
+                yield _packed(block, (weights[part] - start[part]) * seen[part, None], seen[part])
     return train
 
 
-def _packed(change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (change, seen)], ["change", "seen"])
+def _packed(block: int, change: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([block]), *(pa.array([x.astype(np.float32).tobytes()], pa.binary()) for x in (change, seen))],
+                                      ["block", "change", "seen"])
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    change, seen = None, None
+    sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for c, s in zip(batch["change"], batch["seen"], strict=True):
-            c, s = np.frombuffer(c.as_py(), np.float32), np.frombuffer(s.as_py(), np.float32)
-            change, seen = (c.copy(), s.copy()) if change is None else (change + c, seen + s)
-    if change is not None:
-        yield _packed(change, seen)
+        for block, *parts in zip(batch["block"].to_pylist(), batch["change"], batch["seen"], strict=True):
+            change, seen = (np.frombuffer(x.as_buffer(), np.float32) for x in parts)
+            if block in sums:
+                sums[block][0][:] += change
+                sums[block][1][:] += seen
+            else:
+                sums[block] = change.copy(), seen.copy()
+    for block, (change, seen) in sums.items():
+        yield _packed(block, change, seen)
 
 
 def fit_weights(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
     """Train the class model: every round visits all texts and averages the tasks' changes row by row.
 
-    Changes are summed in two steps, so neither a task nor the driver holds one per task.
+    Changes are summed by blocks of rows, each block in one of many tasks.
     """
-    weights = np.zeros((3 * BUCKETS + 1, CLASSES + 2), np.float32)
-    weights[-1] = np.log((vocabulary.class_totals() + 0.5) / (vocabulary.tokens + 0.5 * (CLASSES + 2)))
-    kind = "change binary, seen binary"
+    totals = vocabulary.class_totals()
+    weights = np.zeros((2 * vocabulary.buckets + 1, len(totals)), np.float32)
+    weights[-1] = np.log((totals + 0.5) / (vocabulary.tokens + 0.5 * len(totals)))
+    kind = "block long, change binary, seen binary"
     for _ in range(rounds):
         changes = texts.mapInArrow(_train_part(vocabulary, weights), kind)
-        total = changes.repartition(16).mapInArrow(_summed, kind).repartition(1).mapInArrow(_summed, kind).collect()
-        for row in total:
+        weights = weights.copy()
+        for row in changes.repartition("block").mapInArrow(_summed, kind).toLocalIterator():
             seen = np.frombuffer(row.seen, np.float32)
-            weights = weights + np.frombuffer(row.change, np.float32).reshape(weights.shape) / np.maximum(seen, 1)[:, None]
+            weights[row.block:row.block + len(seen)] += np.frombuffer(row.change, np.float32).reshape(len(seen), -1) / np.maximum(seen, 1)[:, None]
     return weights
 
 
-SCORED = "n_tokens long, n_listed long, base double, model double, rare array<long>"
+def _pair_counts(vocabulary: Vocabulary):
+    """How often each class follows each pair of tokens."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in text_slices(batch["text"]):
+                tokens, lengths = text_tokens(run)
+                pairs, classes = _pairs(tokens, lengths), _classes_of(vocabulary, tokens)[1]
+                order = np.lexsort((classes, pairs))
+                pairs, classes = pairs[order], classes[order]
+                first = np.flatnonzero(np.append(True, (pairs[1:] != pairs[:-1]) | (classes[1:] != classes[:-1])))
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[first].view(np.int64)), pa.array(classes[first].astype(np.int16)),
+                                                  pa.array(np.diff(np.append(first, len(pairs))))], ["pair", "class", "n"])
+    return count
+
+
+def count_pairs(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every pair of the texts with the counts of the classes after it."""
+    cells = texts.mapInArrow(_pair_counts(vocabulary), "pair long, class short, n long").groupBy("pair", "class").agg(F.sum("n").alias("n"))
+    return cells.groupBy("pair").agg(F.sum("n").alias("seen"), F.map_from_entries(F.collect_list(F.struct("class", "n"))).alias("after"))
+
+
+SCORED = "n_tokens long, n_listed long, base double, model double, rare array<long>, places array<struct<pair: long, class: short, chance: float>>"
 
 
 def text_scorer(vocabulary: Vocabulary, weights: np.ndarray, spark: SparkSession):
-    """A column function: log10 sums over a text without the counts of unlisted words, which ``rare`` holds."""
+    """A column function: log10 sums over a text without what must be looked up.
+
+    ``rare`` holds the unlisted words, ``places`` each token's pair before, class and the softmax's chance of it.
+    """
     sent = spark.sparkContext.broadcast((vocabulary, weights))
 
     @F.arrow_udf(SCORED)
@@ -227,9 +276,9 @@ def text_scorer(vocabulary: Vocabulary, weights: np.ndarray, spark: SparkSession
         for run in text_slices(texts):
             tokens, lengths = text_tokens(run)
             at, classes = _classes_of(vocabulary, tokens)
-            features = _features(tokens, lengths)
+            features = _features(tokens, lengths, vocabulary.buckets)
             chance = np.concatenate([_class_chances(weights, features[:, i:i + STEP])[np.arange(len(classes[i:i + STEP])), classes[i:i + STEP]]
-                                     for i in range(0, len(tokens), STEP)]).astype(np.float64)
+                                     for i in range(0, len(tokens), STEP)])
             count = np.where(at >= 0, vocabulary.counts[at], 0)
             smoothed = np.where(at >= 0, np.log10(count + 0.5), 0)
             share = np.where(classes == 1, smoothed, np.log10(np.maximum(count, 1))) - np.log10(room[classes])
@@ -239,9 +288,12 @@ def text_scorer(vocabulary: Vocabulary, weights: np.ndarray, spark: SparkSession
             missing = total(at < 0).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(missing)]).astype(np.int32)
             rare = pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[at < 0].view(np.int64)))
+            places = pa.StructArray.from_arrays([pa.array(_pairs(tokens, lengths).view(np.int64)), pa.array(classes.astype(np.int16)),
+                                                 pa.array(np.maximum(chance, 1e-30).astype(np.float32))], ["pair", "class", "chance"])
+            places = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), places)
             out.append(pa.StructArray.from_arrays(
                 [pa.array(lengths.astype(np.int64)), pa.array(total((at >= 0) & (count > 0)).astype(np.int64)), pa.array(base),
-                 pa.array(total(np.log10(np.maximum(chance, 1e-30)) + share)), rare], ["n_tokens", "n_listed", "base", "model", "rare"]))
+                 pa.array(total(share)), rare, places], ["n_tokens", "n_listed", "base", "model", "rare", "places"]))
         return pa.concat_arrays(out)
     return score
 
@@ -260,10 +312,14 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     # Counts of words too rare for the list are met here, where each is one row of many.
     rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row")
             .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_score")))
+    n = F.coalesce(F.try_element_at("after", "class"), F.lit(0))
+    chance = (n + PRIOR * F.col("chance")) / (F.coalesce("seen", F.lit(0)) + PRIOR)
+    context = (scored.select("row", F.explode("places").alias("p")).select("row", "p.*").join(count_pairs(texts, vocabulary), "pair", "left")
+               .groupBy("row").agg(F.sum(F.log10(chance)).alias("context")))
     zero = F.lit(0)
-    return scored.join(rare, "row", "left").select(
+    return scored.drop("rare", "places").join(rare, "row", "left").join(context, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_listed") + F.coalesce("n_rare", zero)).alias("n_known"), F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_score", zero)).alias("base_score"), (F.col("model") + F.coalesce("rare_score", zero)).alias("score"))
+        (F.col("base") + F.coalesce("rare_score", zero)).alias("base_score"), (F.col("model") + F.col("context") + F.coalesce("rare_score", zero)).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,5 +34,21 @@ def test_counts_and_held_out_gain(spark, tmp_path, monkeypatch, listed):
         assert sum(r.score for r in prose_rows) > 0.95 * sum(r.base_score for r in prose_rows)
 
 
+def test_every_pair_is_told_apart(spark, tmp_path):
+    # Made-up texts: only both words before together tell in which of two languages the next four are, for 40000 pairs.
+    rng = random.Random(5)
+    language = [[rng.choice("pq") for _ in range(200)] for _ in range(200)]
+
+    def group():
+        a, b = rng.randrange(200), rng.randrange(200)
+        return " ".join([f"a{a} b{b}", *(f"{language[a][b]}{rng.randrange(10)}" for _ in range(4))])
+    texts = [" ".join(group() for _ in range(1000)) for _ in range(500)]
+    rows = language_model.document_scores(spark, write_documents(odd_documents(spark, texts), tmp_path)).collect()
+    held = [r for r in rows if r.held_out]
+    # Above the free choice of words, classes cost about 0.9 a group, and a language not foreseen log10(2) = 0.3 more.
+    cost = -sum(r.score for r in held) / len(held) / 1000 - 2 * math.log10(200) - 4
+    assert cost < 1.1
+
+
 def test_no_documents(spark, tmp_path):
     assert language_model.document_scores(spark, write_documents(odd_documents(spark).limit(0), tmp_path)).count() == 0

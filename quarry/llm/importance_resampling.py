@@ -13,6 +13,7 @@ only different pairs are hashed.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 from zlib import crc32
@@ -31,6 +32,28 @@ from quarry.sources.tables import read_table
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+LONG = 64
+
+
+@functools.cache
+def _carried() -> np.ndarray:
+    """What the bytes of a CRC turn into when 0 to ``LONG`` further bytes follow: a CRC is linear in its start value."""
+    return np.array([[[crc32(bytes(n), b << 8 * k) ^ crc32(bytes(n)) for b in range(256)] for k in range(4)] for n in range(LONG + 1)])
+
+
+def _continued(hashes: np.ndarray, added: list[bytes], which: np.ndarray) -> np.ndarray:
+    """The CRC of each hashed string with ``added[which]`` behind it."""
+    own, lengths = np.array([crc32(w) for w in added], np.int64), np.array([len(w) for w in added], np.int64)
+    length = lengths[which]
+    found = own[which]
+    carried, row = _carried().reshape(-1), np.minimum(length, LONG) << 10
+    for k in range(4):
+        found ^= carried[row + (k << 8) + (hashes >> 8 * k & 255)]
+    for i in np.flatnonzero(length > LONG).tolist():
+        found[i] = crc32(added[which[i]], int(hashes[i]))
+    return found
+
+
 def feature_hashes(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of 1 to ``longest`` words: the number of the text that each stands in, ascending, and its CRC."""
     lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), pattern=SEPARATORS)
@@ -44,9 +67,9 @@ def feature_hashes(texts: pa.Array, longest: int) -> Iterator[tuple[np.ndarray,
     yield rows, hashes[runs]
     following = [b" " + w for w in spelled]
     for length in range(2, longest + 1):
-        pairs = pa.array(runs[:-1] * len(spelled) + codes[length - 1:]).dictionary_encode()
-        shorter, last = np.divmod(pairs.dictionary.to_numpy(), max(1, len(spelled)))
-        hashes = np.array([crc32(following[j], h) for h, j in zip(hashes[shorter].tolist(), last.tolist(), strict=True)], np.int64)
+        pairs = pa.array(runs[:-1] << 32 | codes[length - 1:]).dictionary_encode()
+        different = pairs.dictionary.to_numpy()
+        hashes = _continued(hashes[different >> 32], following, different & 0xFFFFFFFF)
         runs = pairs.indices.to_numpy().astype(np.int64)
         whole = rows[:len(runs)] == rows[length - 1:]
         yield rows[:len(runs)][whole], hashes[runs[whole]]

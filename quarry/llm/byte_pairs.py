@@ -28,69 +28,59 @@ from quarry.sources.tables import read_table
 
 # The split pattern published with this vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-class RankQueue:
-    """Positions by merge rank; ``pop`` gives the leftmost position of the lowest rank."""
-
-    __slots__ = ("buckets", "top", "words")
-
-    def __init__(self):
-        self.buckets: dict[int, list[int]] = {}
-        self.top = 0
-        self.words: dict[int, int] = {}
-
-    def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        word = rank >> 8
-        self.words[word] = self.words.get(word, 0) | 1 << (rank & 255)
-        self.top |= 1 << word
-
-    def pop(self) -> tuple[int, int]:
-        word = (self.top & -self.top).bit_length() - 1
-        bits = self.words[word]
-        rank = (word << 8) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        if len(bucket) > 1:
-            return rank, heappop(bucket)
-        del self.buckets[rank]
-        self.words[word] = bits = bits & (bits - 1)
-        if not bits:
-            self.top &= self.top - 1
-        return rank, bucket[0]
+PIECES = 1 << 16  # recent pieces whose ids a worker remembers, if they are no longer than SHORT
+SHORT = 32
 
 
 def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: always merge the leftmost pair of the lowest rank."""
     if piece in ranks:
         return [ranks[piece]]
-    n, rank_of, queue = len(piece), ranks.get, RankQueue()
+    n, rank_of = len(piece), ranks.get
     end = list(range(1, n + 2))   # where the part that starts here ends; 0: merged into an earlier part
     before = list(range(-1, n))   # where the part before this one starts
     pair = [rank_of(piece[i:i + 2]) for i in range(n - 1)]  # rank of the part that starts here joined with the next
     pair += [None, None]
-    for i, rank in enumerate(pair):
-        if rank is not None:
-            queue.push(rank, i)
-    while queue.top:
-        rank, i = queue.pop()
-        if pair[i] != rank:
+    # The queue: positions by rank, a bitmap of the used ranks in words of 256 bits, and one of the words in use.
+    buckets: dict[int, list[int]] = {}
+    words: dict[int, int] = {}
+    top, changed = 0, range(n - 1)
+    while True:
+        for i in changed:
+            if (rank := pair[i]) is None:
+                continue
+            if rank in buckets:
+                heappush(buckets[rank], i)
+            else:
+                buckets[rank] = [i]
+                word = rank >> 8
+                words[word] = words.get(word, 0) | 1 << (rank & 255)
+                top |= 1 << word
+        if not top:
+            break
+        word = (top & -top).bit_length() - 1
+        bits = words[word]
+        rank = (word << 8) + (bits & -bits).bit_length() - 1
+        bucket = buckets[rank]
+        i = heappop(bucket)
+        if not bucket:
+            del buckets[rank]
+            words[word] = bits = bits & (bits - 1)
+            if not bits:
+                top &= top - 1
+        changed = ()
+        if pair[i] != rank:  # merged or joined otherwise meanwhile
             continue
         gone = end[i]
         after = end[i] = end[gone]
         end[gone], pair[gone] = 0, None
         before[after] = i
-        pair[i] = rank = rank_of(piece[i:end[after]]) if after < n else None
-        if rank is not None:
-            queue.push(rank, i)
+        pair[i] = rank_of(piece[i:end[after]]) if after < n else None
+        changed = (i,)
         if i:
             start = before[i]
-            pair[start] = rank = rank_of(piece[start:after])
-            if rank is not None:
-                queue.push(rank, start)
+            pair[start] = rank_of(piece[start:after])
+            changed = (i, start)
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:end[i]]])
@@ -109,8 +99,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _encoder(path: str) -> UnitEncoder:
     ranks, pieces = read_ranks(path), regex.compile(SPLIT_PATTERN).findall
 
+    def merged(piece: str) -> bytes:
+        return array("I", merge_piece(piece.encode(), ranks)).tobytes()
+
+    remembered = functools.lru_cache(PIECES)(merged)
+
     def encode(units: list[str]) -> list[bytes]:
-        return [array("I", [i for p in pieces(u) for i in merge_piece(p.encode(), ranks)]).tobytes() for u in units]
+        return [b"".join([remembered(p) if len(p) <= SHORT else merged(p) for p in pieces(u)]) for u in units]
 
     return UnitEncoder(encode, keep_spaces=True)
 

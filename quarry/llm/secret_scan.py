@@ -133,28 +133,28 @@ def _trigrams(query) -> set[bytes]:
 
 @functools.cache
 def _compiled(rules: tuple[Rule, ...]):
-    """Per rule its expression and query; the numbers of all queried trigrams, and a table from trigram to number."""
+    """Per rule its expression and query; the numbers of all queried trigrams, these in order, and a bit for every possible one."""
     queries = [trigram_query(r.pattern) for r in rules]
-    numbers = {t: i + 1 for i, t in enumerate(sorted(set().union(*map(_trigrams, queries))))}
-    table = np.zeros(1 << 24, np.uint16)
-    for trigram, i in numbers.items():
-        table[int.from_bytes(trigram)] = i
-    return [re.compile(r.pattern) for r in rules], queries, numbers, table
+    numbers = {t: i for i, t in enumerate(sorted(set().union(*map(_trigrams, queries))))}
+    queried = np.array([int.from_bytes(t) for t in numbers], np.uint32)
+    bits = np.zeros(1 << 21, np.uint8)
+    np.bitwise_or.at(bits, queried >> 3, (1 << (queried & 7)).astype(np.uint8))
+    return [re.compile(r.pattern) for r in rules], queries, numbers, queried, bits
 
 
 FOLD = np.arange(256, dtype=np.uint32)
 FOLD[65:91] += 32
 
 
-def _index(texts: pa.Array, table: np.ndarray, n_trigrams: int) -> np.ndarray:
+def _index(texts: pa.Array, queried: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Postings: row t tells which texts hold trigram t."""
-    postings = np.zeros((n_trigrams + 1, len(texts)), bool)
+    postings = np.zeros((len(queried), len(texts)), bool)
     data, ends = byte_spans(texts)
     if len(data) >= 3:
         folded = FOLD[data]
-        hits = table[(folded[:-2] << 16) | (folded[1:-1] << 8) | folded[2:]]
-        where = np.flatnonzero(hits)
-        postings[hits[where], np.searchsorted(ends, where, "right") - 1] = True
+        trigrams = (folded[:-2] << 16) | (folded[1:-1] << 8) | folded[2:]
+        where = np.flatnonzero(bits[trigrams >> 3] >> (trigrams & 7).astype(np.uint8) & 1)
+        postings[np.searchsorted(queried, trigrams[where]), np.searchsorted(ends, where, "right") - 1] = True
     return postings
 
 
@@ -167,9 +167,9 @@ def _candidates(query, postings: np.ndarray, numbers: dict[bytes, int]) -> np.nd
 
 def find_secrets(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> list[list[tuple[int, int, int]]]:
     """Per text the (start, rule number, end) of every secret, in order; offsets count code points."""
-    expressions, queries, numbers, table = _compiled(rules)
+    expressions, queries, numbers, queried, bits = _compiled(rules)
     found: list[list[tuple[int, int, int]]] = [[] for _ in range(len(texts))]
-    postings = _index(texts, table, len(numbers))
+    postings = _index(texts, queried, bits)
     for k, (rule, expression, query) in enumerate(zip(rules, expressions, queries, strict=True)):
         rows = range(len(texts)) if query is None else np.flatnonzero(_candidates(query, postings, numbers)).tolist()
         for i in rows:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from quarry.llm.words import strings
 
 CUT = re.compile(r"(?<=\S) ")
-MAX_UNITS = 1 << 18
+MAX_UNITS = 1 << 16
 MAX_LENGTH = 64
 
 

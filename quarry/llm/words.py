@@ -22,7 +22,10 @@ class WordTable:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
-    """Cut a column into runs of whole texts of about ``max_bytes``, so that work on a run needs bounded memory."""
+    """Cut a column into runs of whole texts of about ``max_bytes``, so that work on a run needs bounded memory.
+
+    After the last run, memory that Arrow no longer uses goes back to the machine: workers live for many tasks.
+    """
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
@@ -30,6 +33,7 @@ def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]
         end = max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
         yield texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def strings(values: pa.Array) -> list[str]:

@@ -52,13 +52,14 @@ def with_caption_names(df: DataFrame, caption: str = "caption", out_col: str = "
 
     def with_run(s):
         return F.struct(F.slice(s["words"], 1, F.greatest(s["n"], F.lit(1))).alias("run"), s["n"].alias("n"),
-                        s["and_next"].alias("and_next"))
+                        (s["and_next"] & (F.size(s["words"]) == 1)).alias("and_next"))
 
     segs = F.col("__segs")
 
     def name_at(s, i):
         full = (s["n"] >= 2) & (s["n"] <= 3)
         nxt = F.element_at(segs, i + 2)
+        # A first name alone before "and" borrows the next name's last word; "Ada smiles and ..." does not.
         borrowed = ((s["n"] == 1) & s["and_next"] & (i + 1 < F.size(segs))
                     & (nxt["n"] >= 2) & (nxt["n"] <= 3))
         return (F.when(full, F.initcap(F.array_join(s["run"], " ")))

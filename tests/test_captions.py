@@ -28,7 +28,7 @@ def py_names(caption):
                     run.append(w)
                 else:
                     break
-            segs.append((run, i < len(subs) - 1))
+            segs.append((run, i < len(subs) - 1 and len(words) == 1))
     out = []
     for i, (run, and_next) in enumerate(segs):
         name = None
@@ -57,13 +57,15 @@ def test_known_captions(spark):
     rows = [("Mr. Xavi and Bram Selren, Tove Pemar at the gala",),
             ("  TOVE AND YARA PEMAR AND CLEO GALVA ",),
             ("Gala at the foundation",),
-            ("Ada Velmont " + "x" * 260,)]
+            ("Ada Velmont " + "x" * 260,),
+            ("Ada smiles and Ben Velmont",)]
     df = spark.createDataFrame(rows, "caption string")
     from quarry.functions.names import with_caption_names
     got = [r.names for r in with_caption_names(df).collect()]
     assert got[0] == ["Xavi Selren", "Bram Selren", "Tove Pemar"]
     assert got[1] == ["Tove Pemar", "Yara Pemar", "Cleo Galva"]
     assert got[2] == [] and got[3] == []
+    assert got[4] == ["Ben Velmont"]
 
 
 def _py_graph(spark, data_dir):

@@ -19,6 +19,25 @@ def confusion_matrix(df: DataFrame, label: str, pred: str) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
 
 
+def class_report(df: DataFrame, label: str, pred: str, classes: list[str]) -> DataFrame:
+    """Support, predictions, precision, recall and F1 of each class, and the accuracy over all rows.
+
+    Works on one aggregate of confusion counts.  Shares without rows to divide by are null.
+    """
+    counts = confusion_matrix(df, label, pred)
+    every = F.explode(F.array(*map(F.lit, classes))).alias("class")
+    none = df.sparkSession.range(1).select(every).select(F.col("class").alias("actual"), F.col("class").alias("predicted"), F.lit(0).alias("count"))
+    total = lambda rows, name: F.sum(F.when(rows, F.col("count")).otherwise(0)).alias(name)
+    own, given = F.col("actual") == F.col("class"), F.col("predicted") == F.col("class")
+    sums = counts.union(none).select("*", every).groupBy("class").agg(
+        total(own, "support"), total(given, "predicted"), total(own & given, "correct"),
+        total(F.col("actual") == F.col("predicted"), "all_correct"), total(F.lit(True), "rows"))
+    share = lambda part, whole, name: F.try_divide(part, whole).cast("double").alias(name)
+    return sums.select("class", "support", "predicted", "correct", share(F.col("correct"), F.col("predicted"), "precision"),
+                       share(F.col("correct"), F.col("support"), "recall"),
+                       share(2 * F.col("correct"), F.col("support") + F.col("predicted"), "f1"), share(F.col("all_correct"), F.col("rows"), "accuracy"))
+
+
 def binary_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of 0/1 predictions, from one aggregate of confusion counts."""
     y, p = F.col(label).cast("int"), F.col(pred).cast("int")

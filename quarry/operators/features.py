@@ -31,6 +31,7 @@ def flatten_json_features(df: DataFrame, key: str, json_col: str, sep: str = "_"
     Nested object keys join with ``sep``; booleans become 0 or 1; numbers stay;
     a string ``s`` under path ``k`` becomes feature ``k{sep}s`` with value 1;
     JSON null (and arrays) give no row; null or unparsable text gives no rows.
+    Where two paths join to one name, the larger value counts.
     Parsing uses Spark's variant type, so it stays in the JVM.
     """
     bare = F.regexp_replace(json_col, r'"(?:[^"\\]++|\\.)*+"', "")
@@ -59,7 +60,8 @@ def flatten_json_features(df: DataFrame, key: str, json_col: str, sep: str = "_"
     value = (F.when(kind == "BOOLEAN", F.col("__val").cast("boolean").cast("double"))
              .when(is_num, F.col("__val").cast("double"))
              .when(kind == "STRING", F.lit(1.0)))
-    return flat.select(key, feature.alias(feature_col), value.alias(value_col)).filter(F.col(value_col).isNotNull())
+    named = flat.select(key, feature.alias(feature_col), value.alias(value_col)).filter(F.col(value_col).isNotNull())
+    return named.groupBy(key, feature_col).agg(F.max(value_col).alias(value_col))
 
 
 def to_sparse_vectors(long: DataFrame, key: str, feature_col: str = "feature", value_col: str = "value",

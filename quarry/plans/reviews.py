@@ -240,3 +240,28 @@ b AS (SELECT business_id, (sum(stars) + 15.0) / (count(*) + 5) AS rating FROM dr
 SELECT user_id, count(*) AS reviews, avg(stars - rating) AS mean_deviation, sqrt(avg((stars - rating) ^ 2)) AS rms_deviation
 FROM dr JOIN b USING (business_id) GROUP BY user_id
 """
+
+
+def review_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per month and map cell of a hundredth of a degree, with the cell's share of the month.
+
+    Reviews are counted per business and month before they meet the map.
+    """
+    month = F.trunc("review_date", "month").alias("month")
+    counts = reviews(spark, data_dir, "business_id", "review_date").groupBy("business_id", month).agg(F.count("*").alias("n"))
+    cell = lambda c: F.floor(F.col(c) * 100.0).cast("long")
+    places = businesses(spark, data_dir).where(F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).select(
+        "business_id", cell("latitude").alias("cell_y"), cell("longitude").alias("cell_x"))
+    cells = counts.join(places, "business_id").groupBy("cell_y", "cell_x", "month").agg(
+        F.sum("n").alias("reviews"), F.count("*").alias("businesses"))
+    months = cells.groupBy("month").agg(F.sum("reviews").alias("all"))
+    return cells.join(months, "month").select("cell_y", "cell_x", "month", "reviews", "businesses", (F.col("reviews") / F.col("all")).alias("share"))
+
+
+REVIEW_HEATMAP_SQL = """
+WITH r AS (SELECT review_id, min(business_id) AS business_id, CAST(date_trunc('month', min(review_date)) AS DATE) AS month FROM reviews GROUP BY 1),
+c AS (SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_y, CAST(floor(longitude * 100) AS BIGINT) AS cell_x, month,
+             count(*) AS reviews, count(DISTINCT business_id) AS businesses
+      FROM r JOIN businesses USING (business_id) WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY 1, 2, 3)
+SELECT *, reviews / sum(reviews) OVER (PARTITION BY month) AS share FROM c
+"""

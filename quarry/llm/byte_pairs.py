@@ -28,7 +28,7 @@ from quarry.sources.tables import read_table
 
 # The split pattern published with this vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PIECES = 1 << 16  # recent pieces whose ids a worker remembers, if they are no longer than SHORT
+PIECES = 1 << 18  # recent pieces whose ids a worker remembers, if they are no longer than SHORT
 SHORT = 32
 
 

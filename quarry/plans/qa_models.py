@@ -26,7 +26,7 @@ SPLIT_DATE = "2016-01-01"   # questions before this date train the tag classifie
 def _tag_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     q = posts(spark, data_dir, "post_type_id", "tags").filter(
         (F.col("post_type_id") == QUESTION) & F.col("tags").isNotNull())
-    return q.select(tag_list("tags").alias("tags"))
+    return q.select(F.array_distinct(tag_list("tags")).alias("tags"))  # a tag repeated on one question counts once
 
 
 def fit_tag_vectors(spark: SparkSession, data_dir: str, dim: int = TAG_DIM, min_count: int = MIN_TAG_COUNT):

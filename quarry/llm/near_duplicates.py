@@ -87,10 +87,11 @@ def _possible(sets: DataFrame, percent: int) -> DataFrame:
     so at most as many of those in the sample.
     """
     tokens = sets.select("id", F.explode("sample").alias("token"))
-    found = tokens.join(_shared(tokens), "token").groupBy("id").agg(F.count("*").alias("elsewhere"))
-    missing = F.col("sampled") - F.coalesce("elsewhere", F.lit(0))
-    sizes = sets.select("id", "n", F.size("sample").alias("sampled"))
-    return sizes.join(found, "id", "left").where(missing <= F.floor(F.col("n") * (100 - percent) / 100)).select("id").distinct()
+    # A token counted once names its only document, so tokens need not be joined with their counts.
+    alone = (tokens.groupBy("token").agg(F.count("*").alias("df"), F.min("id").alias("id")).where("df = 1")
+             .groupBy("id").agg(F.count("*").alias("missing")))
+    allowed = sets.groupBy("id").agg(F.min(F.floor(F.col("n") * (100 - percent) / 100)).alias("allowed"), F.count("*").alias("rows"))
+    return allowed.join(alone, "id", "left").where("rows > 1 OR missing IS NULL OR missing <= allowed").select("id")
 
 
 def _groups(prefixes: DataFrame, order: str, within: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from quarry.llm.unit_ids import UnitEncoder
 from quarry.llm.words import text_slices
 
 JOINED = 4000
+RUN_BYTES = 4 << 20  # text encoded at a time: the longer, the more words repeat
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "\xaa\xb5\xba")  # written in one way only
 STOP = "~"        # one token, which nothing else becomes
@@ -91,7 +92,7 @@ def id_encoder(path: str, keep_spaces: bool, end_id: int) -> Callable[[pa.Array]
 
     def encode(texts: pa.Array) -> pa.Array:
         encoder = load_encoder(path, keep_spaces)
-        runs = [pc.binary_join_element_wise(encoder.ids(run), end, pa.scalar(b"", pa.binary())) for run in text_slices(texts)]
+        runs = [pc.binary_join_element_wise(encoder.ids(run), end, pa.scalar(b"", pa.binary())) for run in text_slices(texts, RUN_BYTES)]
         return pa.concat_arrays(runs or [pa.array([], pa.binary())])
     return encode
 

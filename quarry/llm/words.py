@@ -21,7 +21,7 @@ class WordTable:
     counts: np.ndarray
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Cut a column into runs of whole texts of about ``max_bytes``, so that work on a run needs bounded memory.
 
     After the last run, memory that Arrow no longer uses goes back to the machine: workers live for many tasks.

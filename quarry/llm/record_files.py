@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.tokenizer_files import id_encoder
+from quarry.llm.tokenizer_files import RUN_BYTES, id_encoder
 from quarry.llm.words import text_slices
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -74,7 +74,7 @@ def write_sequences(sequences: DataFrame, folder: str, column: str = "ids",
         with store.open_output_stream(f"{root}/{name}") as out:
             for batch in batches:
                 sizes, counts = [], []
-                for ids in (i for run in text_slices(batch[column]) for i in (encode(run) if encode else run)):
+                for ids in (i for run in text_slices(batch[column], RUN_BYTES) for i in (encode(run) if encode else run)):
                     sequence = np.frombuffer(ids.as_py(), "<u4")
                     record = frame(sequence)
                     out.write(record)

@@ -16,10 +16,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
                  folder: bool = False) -> DataFrame:
     """Stream the Parquet files of one table.
 
-    Tables stored as ``<data_dir>/<name>.parquet`` are streamed from
-    ``data_dir`` with a file-name filter; with ``folder=True`` every file
-    under ``<data_dir>/<name>`` is a part of the stream (new files arriving
-    later are picked up by later micro-batches).
+    ``<data_dir>/<name>.parquet`` may be one file or a folder of part files;
+    with ``folder=True`` every file under ``<data_dir>/<name>`` is a part of
+    the stream (new files arriving later are picked up by later micro-batches).
     """
     schema = spark.read.parquet(table_path(data_dir, name) if not folder else f"{data_dir}/{name}").schema
     reader = spark.readStream.schema(schema)
@@ -27,7 +26,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if folder:
         return reader.parquet(f"{data_dir}/{name}")
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    # A file stream takes a single file only by a pattern: the bracket makes the path one and matches just this table.
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")
 
 
 @dataclass

@@ -4,17 +4,35 @@ import datetime as dt
 
 import pytest
 
-from quarry.streaming import jobs
+from quarry.streaming import history, jobs, learners, scoring
 
 DAY = dt.datetime(2016, 1, 1, 12)
 # Made-up rows: six votes of two kinds on two posts.
 VOTES = [("Votes.xml", i, f'<row Id="{i}" PostId="{i % 2}" VoteTypeId="{2 + i % 2}" CreationDate="2016-01-01T00:00:00.000" />')
          for i in range(1, 7)]
+# Made-up posts of one day, station reports of one day, and reviews of two years whose words tell the stars.
+POSTS = [(i, DAY) for i in range(1, 6)]
+REPORTS = [("S1", 2016, 1, 1, hour, 10 * hour) for hour in range(6)]
+REVIEWS = [(f"r{i}", "great warm" if i % 2 else "awful cold", 5 if i % 2 else 1, DAY.replace(year=2015 + i // 20)) for i in range(30)]
 TABLES = {
     "vote_rows": (VOTES, "file_name string, line_no long, line string"),
+    "posts": (POSTS, "id long, creation_date timestamp"),
+    "weather_obs": (REPORTS, "station_id string, year int, month int, day int, hour int, temp int"),
+    "reviews": (REVIEWS, "review_id string, text string, stars int, review_date timestamp"),
 }
+
+
+def scored_ids(spark, data_dir):
+    return scoring.review_stream_scores(spark, data_dir).select("review_id")
+
+
+def reviews_by_period(spark, data_dir):
+    return learners.stream_review_partial_fit(spark, data_dir).select("period", "reviews")
+
+
 CASES = [
     (jobs.vote_stream_tallies, {(2, 3), (3, 3)}),
+    (jobs.daily_report_stream, {("S1", DAY.date(), 6, 5.0)}),
 ]
 
 

@@ -34,6 +34,7 @@ CASES = [
     (jobs.vote_stream_tallies, {(2, 3), (3, 3)}),
     (jobs.post_vote_state_stream, {(0, 3, 0, 0), (1, 0, 3, 0)}),
     (history.live_posts_against_history, {(DAY.date(), 5, None, None, None, None)}),
+    (jobs.site_event_stream, {(DAY.date(), "post", 5), (DAY.date(), "vote", 6)}),
     (jobs.daily_report_stream, {("S1", DAY.date(), 6, 5.0)}),
 ]
 

@@ -37,6 +37,7 @@ CASES = [
     (jobs.site_event_stream, {(DAY.date(), "post", 5), (DAY.date(), "vote", 6)}),
     (jobs.daily_report_stream, {("S1", DAY.date(), 6, 5.0)}),
     (scored_ids, {(f"r{i}",) for i in range(20, 30)}),
+    (reviews_by_period, {(2015, 20), (2016, 10)}),
 ]
 
 

@@ -38,6 +38,7 @@ CASES = [
     (jobs.daily_report_stream, {("S1", DAY.date(), 6, 5.0)}),
     (scored_ids, {(f"r{i}",) for i in range(20, 30)}),
     (reviews_by_period, {(2015, 20), (2016, 10)}),
+    (jobs.vote_windows, {(DAY.date(), 2, 3), (DAY.date(), 3, 3)}),
 ]
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import ml
 from quarry.plans import review_models as m
 from tests.oracle import assert_matches_sql, duck
 
@@ -17,6 +18,21 @@ def test_matches_sql(spark, request, fn, sql, which):
     assert_matches_sql(fn(spark, data_dir), sql, data_dir)
 
 
+def test_crowded_places_are_cut_into_small_tiles(spark):
+    # Most points lie in one town, many of them at one spot, and a few are far away.
+    rng = np.random.default_rng(3)
+    town = np.concatenate([rng.normal(size=(4000, 2)) * 0.01, np.zeros((700, 2)), rng.normal(size=(30, 2)) * 50])
+    points = spark.createDataFrame([(f"b{i}", float(x), float(y), float(i)) for i, (x, y) in enumerate(town)], "id string, x double, y double, value double")
+    got = ml.grid_knn(points, "id", "x", "y", "value", 20).toPandas()
+    assert len(got) == 20 * len(town)
+    names = np.array([f"b{i}" for i in range(len(town))])
+    near = got.sort_values("rank").groupby("id")["other"].agg(list)
+    for i in [*range(0, len(town), 50), *range(4700, len(town))]:
+        distance = ((town - town[i]) ** 2).sum(axis=1)
+        distance[i] = np.inf
+        assert near[names[i]] == list(names[np.lexsort((names, distance))[:20]])
+
+
 def _sound(pred, labels, key):
     joined = pred.merge(labels, on=key)
     assert len(joined) == len(labels)

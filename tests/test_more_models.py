@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
@@ -72,6 +74,18 @@ def test_lag_forecast_beats_seasonal_mean(spark, data_root):
     assert np.sqrt(np.mean((j.predicted[ok] - j.temp_c[ok]) ** 2)) < np.sqrt(np.mean((base[ok] - j.temp_c[ok]) ** 2))
 
 
+def test_lags_are_read_in_one_pass(spark):
+    # 200 made-up hours of one station, one of them absent, and an hour of an unnamed one.
+    start = dt.datetime(2010, 1, 1)
+    hours = [("S", start + dt.timedelta(hours=i), float(i)) for i in range(200) if i != 150] + [(None, start + dt.timedelta(hours=190), 1.0)]
+    feats = weather.forecast_features(spark.createDataFrame(hours, "station_id string, ts timestamp_ntz, temp_c double"))
+    assert "Join" not in feats._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.station_id, r.temp_c): (r.lag_h, r.lag_h1, r.lag_2d, r.lag_week, r.known) for r in feats.collect()}
+    assert got["S", 190.0] == (166.0, 165.0, 142.0, 22.0, 166.0)
+    assert got["S", 174.0] == (149.0, 149.0, 126.0, 6.0, 149.0)  # the absent hour gives way to the one before
+    assert got["S", 10.0] == got[None, 1.0] == (None,) * 5
+
+
 def test_language_clusters(spark, sf):
     got = wiki.wiki_language_clusters(spark, sf).toPandas()
     assert got.page_id.is_unique and got.cluster.between(0, 3).all()

@@ -51,3 +51,21 @@ def test_one_of_each_stays(spark, tmp_path):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 5, 6, 7]
     none = write_documents(docs.limit(0), tmp_path)
     assert near_duplicates.document_links(spark, none).count() == 0
+
+
+def test_texts_without_a_partner_are_not_shuffled(spark, monkeypatch, capsys):
+    plans, write = {}, near_duplicates.staged
+
+    def watched(df, purpose):
+        capsys.readouterr()
+        df.explain()
+        plans[purpose] = capsys.readouterr().out
+        return write(df, purpose)
+    monkeypatch.setattr(near_duplicates, "staged", watched)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.linked_documents(odd_documents(spark, ["one two three four five six"] * 2 + ["words that stand alone here"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans["shingle-sets"] and "SortMergeJoin" not in plans["shingle-sets"]

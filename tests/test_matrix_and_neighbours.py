@@ -4,8 +4,10 @@ import random
 import numpy as np
 import pytest
 
+from quarry.operators import neighbours
 from quarry.operators import matrix, neighbours
 from quarry.plans import loan_amounts
+from quarry.operators.text import top_k_cosine
 
 
 @pytest.mark.parametrize("share", [4096, 3])
@@ -70,3 +72,16 @@ def test_one_year_and_no_rows(spark):
     label = np.log1p(got.loan_amount)
     assert ((got.predicted - label) ** 2).sum() <= ((got.base - label) ** 2).sum() * (1 + 1e-9)
     assert loan_amounts.amount_estimates(rows.limit(0)).count() == 0
+
+
+def test_most_alike_compares_blocks_without_joining_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(neighbours, "BLOCK", 20)
+    rng = np.random.default_rng(6)
+    vectors = {f"d{i}": {int(t): float(rng.integers(1, 4)) for t in rng.choice(30, rng.integers(1, 6), replace=False)} for i in range(70)}
+    rows = [(key, t, w) for key, held in vectors.items() for t, w in held.items()]
+    found = top_k_cosine(spark.createDataFrame(rows, "key string, term int, weight double"), "key", 3)
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    dot = lambda a, b: sum(w * vectors[b].get(t, 0.0) for t, w in vectors[a].items())
+    want = {(a, rank, b) for a in vectors for rank, (_, b) in enumerate(sorted((-dot(a, b), b) for b in vectors if a != b and dot(a, b))[:3], 1)}
+    assert {(r.key, r["rank"], r.other_id) for r in found.collect()} == want

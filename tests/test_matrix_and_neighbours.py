@@ -4,10 +4,10 @@ import random
 import numpy as np
 import pytest
 
-from quarry.operators import neighbours
 from quarry.operators import matrix, neighbours
-from quarry.plans import loan_amounts
+from quarry.operators.ml import set_cosine_top_k
 from quarry.operators.text import top_k_cosine
+from quarry.plans import loan_amounts
 
 
 @pytest.mark.parametrize("share", [4096, 3])
@@ -85,3 +85,14 @@ def test_most_alike_compares_blocks_without_joining_pairs(spark, monkeypatch, ca
     dot = lambda a, b: sum(w * vectors[b].get(t, 0.0) for t, w in vectors[a].items())
     want = {(a, rank, b) for a in vectors for rank, (_, b) in enumerate(sorted((-dot(a, b), b) for b in vectors if a != b and dot(a, b))[:3], 1)}
     assert {(r.key, r["rank"], r.other_id) for r in found.collect()} == want
+
+
+def test_sets_are_compared_without_joining_pairs(spark, capsys):
+    rows = [(f"b{i}", item) for i in range(40) for item in ("food", f"kind{i % 4}")]
+    found = set_cosine_top_k(spark.createDataFrame(rows, "key string, item string"), "key", "item", 2)
+    found.explain()
+    assert "__blk" not in (plan := capsys.readouterr().out) and "FlatMapCoGroupsInArrow" in plan
+    # The nine others of the same kind are alike in full; the smaller keys come first.
+    for r in found.collect():
+        same = sorted(f"b{i}" for i in range(40) if i % 4 == int(r.key[1:]) % 4 and f"b{i}" != r.key)
+        assert (r.other_id, r.similarity) == (same[r["rank"] - 1], 1.0)

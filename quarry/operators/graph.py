@@ -6,22 +6,28 @@ lineage is cut every few rounds with a reliable ``checkpoint`` into the
 session's shared checkpoint folder, so a lost executor recomputes at most a
 few rounds.
 
-Pairs that meet at a shared vertex (common neighbours, co-occurrences) are
-enumerated block by block: each vertex's neighbour list is cut into blocks
-of bounded size and every pair of blocks becomes its own join key, so a hub
+Pairs that meet at a shared vertex (common neighbours) are counted between
+blocks of vertices, each pair of blocks in its own task, so the work at a hub
 vertex is spread over many tasks instead of landing whole in one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_root
 
 CHECKPOINT_EVERY = 3
+SLICE = 256        # vertices whose pairs are counted at once
+LISTED = 1 << 15   # neighbours whose pairs are listed at once
+HUBS = 1024        # hubs multiplied at once
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str | None = "weight") -> DataFrame:
@@ -153,31 +159,71 @@ def hop_distances(edges: DataFrame, source) -> DataFrame:
     return dist
 
 
-def common_neighbors(edges: DataFrame, block: int = 512, a_col: str = "name_a", b_col: str = "name_b",
+def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of shared neighbours between the vertices of two blocks, or inside one, some vertices at a time."""
+    rows = pa.Table.from_batches(batches).sort_by("id")
+    ids, own = rows["id"].combine_chunks(), rows["own"].to_numpy()
+    lists = rows["near"].combine_chunks()
+    holder = np.repeat(np.arange(len(rows)), pc.list_value_length(lists).to_numpy())
+    middle = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    left, right = np.flatnonzero(own == rows["i"][0].as_py()), np.flatnonzero(own == rows["j"][0].as_py())
+    place = np.full(len(rows), -1)
+    place[right] = np.arange(len(right))
+    there = place[holder] >= 0
+    order = np.argsort(middle[there], kind="stable")
+    there, met = place[holder[there]][order], middle[there][order]  # vertices of the right block by middle vertex
+    size = np.bincount(met, minlength=middle.max(initial=-1) + 1)
+    first = np.cumsum(size) - size
+    # Middle vertices of many neighbours are multiplied as a matrix, pairs at the others are listed.
+    hubs = np.flatnonzero(size * 16 > len(right))
+    hub = np.full(len(size), -1)
+    hub[hubs] = np.arange(len(hubs))
+    for start in range(0, len(left), SLICE):
+        some = left[start:start + SLICE]
+        a, b = np.searchsorted(holder, [some[0], some[-1] + 1])
+        mine = np.isin(holder[a:b], some)
+        row, column = np.searchsorted(some, holder[a:b][mine]), middle[a:b][mine]
+        shared = np.zeros(len(some) * len(right), np.int64)
+        few = np.flatnonzero(hub[column] < 0)
+        for at in range(0, len(few), LISTED):
+            part = few[at:at + LISTED]
+            n = size[column[part]]
+            other = there[np.repeat(first[column[part]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            shared += np.bincount(np.repeat(row[part] * len(right), n) + other, minlength=len(shared))
+        shared = shared.reshape(len(some), len(right))
+        for at in range(0, len(hubs), HUBS):
+            one, two = np.zeros((len(some), HUBS), np.float32), np.zeros((len(right), HUBS), np.float32)
+            here = (hub[column] >= at) & (hub[column] < at + HUBS)
+            one[row[here], hub[column[here]] - at] = 1
+            here = (hub[met] >= at) & (hub[met] < at + HUBS)
+            two[there[here], hub[met[here]] - at] = 1
+            shared += (one @ two.T).astype(np.int64)
+        if rows["i"][0] == rows["j"][0]:
+            shared[some[:, None] >= right[None, :]] = 0
+        row, column = np.nonzero(shared)
+        x, y = some[row], right[column]
+        yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.minimum(x, y))), ids.take(pa.array(np.maximum(x, y))), pa.array(shared[row, column])],
+                                         ["a", "b", "shared"])
+
+
+def common_neighbors(edges: DataFrame, block: int = 2048, a_col: str = "name_a", b_col: str = "name_b",
                      count_col: str = "shared") -> DataFrame:
     """Number of shared neighbours for every pair of vertices with at least one.
 
-    Pairs are produced per middle vertex, block by block: a middle vertex of
-    degree d has its neighbours cut into ``ceil(d / block)`` blocks and each
-    block pair is joined as its own key, so no task holds more than about
-    ``block²`` pairs of one hub.  Weights are ignored.
+    Vertices are dealt into blocks of about ``block`` with the lists of their
+    neighbours.  Each pair of blocks is compared in one task, which counts all
+    that its pairs share, so pairs are neither shuffled nor held for a hub as a
+    whole.  Weights are ignored.
     """
-    adj = undirected(edges, weight=None).select(F.col("src").alias("mid"), F.col("dst").alias("nb")).distinct()
-    deg = adj.groupBy("mid").agg(F.count(F.lit(1)).alias("__d"))
-    nblocks = F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(block))).cast("int")
-    tagged = (adj.join(deg, "mid")
-              .select("mid", "nb", nblocks.alias("__nb"),
-                      F.pmod(F.xxhash64("nb"), nblocks).cast("int").alias("__blk")))
-    others = F.explode(F.sequence(F.lit(0), F.col("__nb") - 1)).alias("__other")
-    left = tagged.select("mid", F.col("nb").alias("__a"), F.col("__blk").alias("__bi"), others).select(
-        "mid", "__a", "__bi", F.col("__other").alias("__bj"))
-    right = tagged.select("mid", F.col("nb").alias("__b"), F.col("__blk").alias("__bj"), others).select(
-        "mid", "__b", "__bj", F.col("__other").alias("__bi"))
-    left = left.filter(F.col("__bi") <= F.col("__bj"))
-    right = right.filter(F.col("__bi") <= F.col("__bj"))
-    # Within one block keep each unordered pair once; across blocks every
-    # pair appears once already and is put in (smaller, larger) order.
-    pairs = (left.join(right, ["mid", "__bi", "__bj"])
-             .filter((F.col("__bi") < F.col("__bj")) | (F.col("__a") < F.col("__b")))
-             .select(F.least("__a", "__b").alias(a_col), F.greatest("__a", "__b").alias(b_col)))
-    return pairs.groupBy(a_col, b_col).agg(F.count(F.lit(1)).alias(count_col))
+    near = (undirected(edges, weight=None).where("src IS NOT NULL AND dst IS NOT NULL").groupBy(F.col("src").alias("id"))
+            .agg(F.collect_set(F.xxhash64("dst")).alias("near")).persist())
+    n = near.count()
+    blocks = max(1, -(-n // block), min(4, n // SLICE))
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    dealt = (near.select("id", "near", own.alias("own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+             .select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "near"))
+    # Lists are short beside the work on them, so tasks are counted by pairs of blocks, not by bytes.
+    tasks = min(blocks * (blocks + 1) // 2, 1 << 13)
+    kind = near.schema["id"].dataType.simpleString()
+    return (dealt.repartition(tasks, "i", "j").groupBy("i", "j").applyInArrow(_shared_counts, f"a {kind}, b {kind}, shared long")
+            .select(F.col("a").alias(a_col), F.col("b").alias(b_col), F.col("shared").alias(count_col)))

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from quarry.operators import graph
 from quarry.plans import captions as q
 
 TITLES = {"dr.", "mr.", "mrs.", "ms.", "mayor", "senator", "prof."}
@@ -162,3 +163,20 @@ def test_weighted_pagerank(spark, sf):
     got_map = dict(zip(got.name, got["rank"]))
     for name, val in want[:90]:
         assert abs(got_map[name] - val) < 1e-9
+
+
+def test_shared_neighbours_at_hubs(spark):
+    # Made-up graph: two vertices that most others know, some that few know, a vertex that knows itself, and missing ends.
+    rng = np.random.default_rng(3)
+    ends = {(f"v{a}", f"v{b}") for a in range(2) for b in range(2, 900) if (a + b) % 7}
+    ends |= {(f"v{a}", f"v{b}") for a, b in rng.integers(0, 900, (1500, 2)).tolist()} | {("v5", "v5")}
+    near = defaultdict(set)
+    for a, b in ends:
+        near[a].add(b)
+        near[b].add(a)
+    want = Counter(pair for held in near.values() for pair in combinations(sorted(held), 2))
+    edges = spark.createDataFrame([*ends, ("v1", None), (None, "v2")], "src string, dst string")
+    for block in (100, 2048):
+        got = graph.common_neighbors(edges, block)
+        assert {(r.name_a, r.name_b): r.shared for r in got.collect()} == want
+        assert "hashpartitioning(name_a" not in got._jdf.queryExecution().toString()  # pairs are far more than edges and are not shuffled

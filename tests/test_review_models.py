@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,3 +113,21 @@ def test_each_reviewer_has_own_factors(spark, tmp_path):
     odd = [f"b{b}" for b in range(11, 20, 2)]
     first, second = got[alike[0]], got[alike[1]]
     assert first[even].min() > first[odd].max() + 1 and second[odd].min() > second[even].max() + 1
+
+
+def test_best_items_of_many(monkeypatch):
+    # Items are visited in blocks; some are seen, some users have no factors, and equal items keep their order.
+    monkeypatch.setattr(m, "ITEM_BLOCK", 16)
+    rng = np.random.default_rng(2)
+    ids, place_of = np.array([f"b{i:03}" for i in range(200)]), np.append(rng.permutation(200), [-1] * 5)
+    bias, factors = rng.integers(0, 4, 200) / 4, rng.integers(-2, 3, (200, 3)) / 8
+    users = pd.DataFrame({"user_id": [f"u{i}" for i in range(40)], "b_u": 0.5,
+                          "uf": [None if i % 5 == 0 else (rng.integers(-2, 3, 3) / 4).tolist() for i in range(40)],
+                          "seen": [None if i % 7 == 0 else rng.choice(205, 198 if i == 1 else 30, replace=False).tolist() for i in range(40)]})
+    got = m._best_items(ids, place_of, bias, factors, 10, users).groupby("user_id")
+    for user in users.itertuples():
+        rating = bias + factors @ np.array(user.uf or [0.0] * 3) + 0.5
+        left = np.setdiff1d(np.arange(200), place_of[user.seen or []])
+        best = left[np.lexsort((left, -rating[left]))][:10]
+        own = got.get_group(user.user_id)
+        assert own.business_id.tolist() == ids[best].tolist() and own.predicted.tolist() == rating[best].tolist()

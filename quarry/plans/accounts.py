@@ -11,6 +11,7 @@ from quarry.sources.tables import read_table
 
 LEARN_UNTIL = "2016-01-01"
 FEATURES = ["reputation", "up_votes", "down_votes", "questions", "answers"]
+TASK_ROWS = 8192
 
 
 def account_features(users: DataFrame, site_posts: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def flagged_accounts(accounts: DataFrame, share: float = 0.1) -> DataFrame:
     Features count by their logarithm, in standard deviations of the trained accounts.
     """
     logs = {c: F.signum(c) * F.log1p(F.abs(F.col(c).cast("double"))) for c in FEATURES}
-    accounts = accounts.persist()
+    # A row is small but takes long to score, so tasks get few rows each.
+    accounts = accounts.repartition(max(1, -(-accounts.count() // TASK_ROWS))).persist()
     stats = accounts.where("trained").agg(*(f(x).alias(f"{c}_{f.__name__}") for c, x in logs.items() for f in (F.avg, F.stddev_pop))).first()
     scaled = F.array(*((x - (stats[f"{c}_avg"] or 0.0)) / (stats[f"{c}_stddev_pop"] or 1.0) for c, x in logs.items()))
     accounts = accounts.withColumn("features", scaled)

@@ -5,6 +5,7 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.agreement import field_agreement, mean_overlap_information
 from quarry.plans import accounts, loans, reviews
@@ -65,3 +66,12 @@ def test_strange_accounts_are_flagged(spark):
 def test_nothing_to_learn_from(spark):
     rows = spark.createDataFrame([(1, False, 1, 2, 3, 4, 5)], ACCOUNT)
     assert [(r.score, r.outlier) for r in accounts.flagged_accounts(rows).collect()] == [(None, None)]
+
+
+def test_many_accounts_are_spread_over_tasks(spark):
+    # Made-up accounts that arrive in one partition; scoring them takes far longer than reading them.
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id AS user_id", "id % 100 = 0 AS trained", "id % 97 AS reputation", "int(id % 7) AS up_votes",
+                                                  "int(id % 5) AS down_votes", "id % 3 AS questions", "id % 11 AS answers")
+    scored = accounts.flagged_accounts(rows)
+    assert scored.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.max("count")).first()[0] >= 4
+    assert scored.count() == 30_000

@@ -25,6 +25,7 @@ from quarry.functions.text import LETTERS_APOSTROPHE
 from quarry.operators import ml
 from quarry.operators.features import flatten_json_features, to_sparse_vectors
 from quarry.operators.ordered import number_keys
+from quarry.plans.loan_amounts import staged_features
 from quarry.plans.reviews import businesses, city_model_predictions, reviews
 from quarry.session import scratch_path
 
@@ -102,7 +103,9 @@ def full_model(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, p in parts.items():
         data = data.join(p.withColumnRenamed("predicted", name), "business_id", "left")
     mean_stars = b.select(F.avg("stars")).first()[0]
-    data = data.fillna({name: mean_stars for name in parts})
+    # The blend reads the parts several times: written once, they are not computed anew each time.
+    data = staged_features(data.fillna({name: mean_stars for name in parts}), "star-predictions")
+    b.unpersist()
     assembled = VectorAssembler(inputCols=list(parts), outputCol="features").transform(data)
     model = ml.fit_ridge(assembled, "features", "stars", reg=0.0)
     out = model.transform(assembled).select("business_id", "predicted")

@@ -50,6 +50,11 @@ def test_business_models_beat_the_mean(spark, sf, name):
     _sound(pred, labels, "business_id")
 
 
+def test_blend_does_not_search_neighbours_again(spark, sf):
+    plan = m.full_model(spark, sf)._jdf.queryExecution().toString()
+    assert "CoGroup" not in plan and "star-predictions" in plan
+
+
 @pytest.mark.parametrize("name", ["review_bag_of_words_model", "review_tfidf_model", "review_bigram_model"])
 def test_review_models_beat_the_mean(spark, sf, name):
     pred = getattr(m, name)(spark, sf).toPandas()

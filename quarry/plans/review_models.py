@@ -209,7 +209,7 @@ def rebalance(df: DataFrame, label: str, method: str = "under", seed: int = SEED
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("__n"))
     target = counts.select(F.min("__n") if method == "under" else F.max("__n")).scalar()
     u = ((F.abs(F.xxhash64(F.col(key), F.lit(seed))) % 1_000_000) / 1_000_000.0) if key else F.rand(seed)
-    with_n = df.join(counts, label)
+    with_n = df.join(F.broadcast(counts), label)  # dealt out by class, all rows would meet in a few tasks
     if method == "under":
         return with_n.filter(u < target / F.col("__n")).drop("__n").withColumn("copy", F.lit(0))
     ratio = target / F.col("__n")

@@ -88,6 +88,17 @@ def test_rebalanced_classes_are_even(spark, data_root):
     assert over.min() > 0.8 * over.max()
 
 
+@pytest.mark.parametrize("method", ["under", "over"])
+def test_rebalanced_rows_stay_in_many_tasks(spark, method):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        rows = spark.range(0, 8000, 1, 8).select("id", (F.col("id") % 4 == 0).alias("label"))
+        assert m.rebalance(rows, "label", method, key="id").select(F.spark_partition_id()).distinct().count() == 8
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_ab_test_is_consistent(spark, sf):
     row = m.review_ab_test(spark, sf).first()
     assert row.users_a + row.users_b == duck(sf).execute("SELECT count(DISTINCT user_id) FROM reviews").fetchone()[0]

@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.operators import matrix, neighbours
@@ -96,3 +97,16 @@ def test_sets_are_compared_without_joining_pairs(spark, capsys):
     for r in found.collect():
         same = sorted(f"b{i}" for i in range(40) if i % 4 == int(r.key[1:]) % 4 and f"b{i}" != r.key)
         assert (r.other_id, r.similarity) == (same[r["rank"] - 1], 1.0)
+
+
+def test_nearest_rows_of_a_cell():
+    # Points on a coarse grid, so that many are equally near; some have no value.
+    rng = np.random.default_rng(6)
+    for size, known in ((300, 250), (300, 3), (20, 0), (1, 1)):
+        points, ids = rng.integers(0, 5, (size, 2)).astype(float), rng.permutation(size)
+        values = [float(i) if n < known else None for n, i in enumerate(ids)]
+        found = neighbours._nearest(5)(pa.table({"id": ids, "features": pa.array(list(points), pa.list_(pa.float64())), "value": pa.array(values, pa.float64())}))
+        wanted = {(int(i), float(d), int(o)) for i, p in zip(ids, points, strict=True)
+                  for d, o in sorted((((p - q) ** 2).sum(), o) for o, q in zip(ids[:known], points[:known], strict=True) if o != i)[:5]}
+        assert len(found) == len(wanted) and set(zip(*(found[c].to_pylist() for c in ("id", "distance", "other")), strict=True)) == wanted
+        assert found["value"].to_pylist() == found["other"].to_pylist()
